@@ -12,7 +12,7 @@ iteration.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class RankRun:
     ranks: DataFrame
     trace: DataFrame
     iterations: dict
+    snapshots: dict = field(default_factory=dict)
 
     @property
     def num_iterations(self) -> int:
@@ -66,13 +67,16 @@ def _load_progress(spark, state_path, group):
 
 
 def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | None,
-            state_path: str | None = None) -> RankRun:
+            state_path: str | None = None, keep: tuple = (), measure: str = "max") -> RankRun:
     """Run ``rank' = base + sum(rank * w)`` over the layout's edges until every graph converges.
 
     ``state`` holds ``(group?, id, rank, base, w)`` for the iterated nodes, partitioned like
     ``layout.nodes``; ``w`` is the damped weight a node gives each out-edge (NULL for none). A graph
     stops after the first update whose largest change is below ``eps``; its ranks are then frozen
     while other graphs go on. ``max_iter`` caps the number of updates (``None``: unlimited).
+    ``measure`` is the error per iteration: ``"max"`` (largest change per node) or ``"sum"``
+    (total absolute change). ``keep`` lists update counts whose ranks are returned in
+    ``snapshots`` (the final ranks stand in for counts the run did not reach).
     """
     spark = state.sparkSession
     group, keys, parts = layout.group, layout.keys, layout.partitions
@@ -104,6 +108,8 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
         pending = state.select(*keys).distinct().collect() if group else [None]
         all_done = all((gkey(p) if group else None) in done for p in pending) or (
             max_iter is not None and k >= max_iter)
+    agg = {"max": F.max, "sum": F.sum}[measure]
+    snapshots: dict = {}
     while not all_done and (max_iter is None or k < max_iter):
         frozen = F.col(group).isin(sorted(done)) if (group and done) else F.lit(False)
         messages = state.where(F.col("w").isNotNull() & ~frozen).select(
@@ -120,7 +126,7 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             cut = spark.read.parquet(step_path)
         else:
             cut = new.checkpoint(eager=True)
-        errors = cut.groupBy(*keys).agg(F.max("delta").alias("error")).collect()
+        errors = cut.groupBy(*keys).agg(agg("delta").alias("error")).collect()
         active = [e for e in errors if gkey(e) not in done]
         for e in active:
             g = gkey(e)
@@ -134,5 +140,10 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
         k += 1
         all_done = not active or all(gkey(e) in done for e in errors)
         state = cut.select(*cols).repartition(parts, *keys, "id")
+        if k in keep:
+            snapshots[k] = cut.select(*keys, "id", "rank")
     ranks = state.select(*keys, "id", "rank")
-    return RankRun(ranks, trace_frame(spark, trace_rows, group, group_type), iterations)
+    for k_keep in keep:
+        if k_keep > k:
+            snapshots[k_keep] = ranks
+    return RankRun(ranks, trace_frame(spark, trace_rows, group, group_type), iterations, snapshots)
