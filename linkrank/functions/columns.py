@@ -9,17 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits only: no sign, no spaces. Leading zeros are allowed ("0012" is 12).
-UNSIGNED_INT_PATTERN = r"^[0-9]+$"
+UNSIGNED_INT_PATTERN = r"^[0-9]+\z"
 # An optional minus sign, then digits (headers such as "-1." use it).
-SIGNED_INT_PATTERN = r"^-?[0-9]+$"
+SIGNED_INT_PATTERN = r"^-?[0-9]+\z"
 # A decimal number, exponent notation allowed ("9.8e-07", "0.5", ".5", "3").
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def clean_line(line: Column | str) -> Column:
     """Strip leading spaces and, at the end, spaces around one final carriage return."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(col, r"^ +", ""), r" *\r? *$", "")
+    return F.regexp_replace(F.regexp_replace(col, r"^ +", ""), r" *\r? *\z", "")
 
 
 def decimal_long(text: Column, signed: bool = False) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from linkrank.operators.sizing import bounded_broadcast
 
 NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-PLAIN_PATTERN = r"^Iteration ([0-9]+) with error " + NUMBER + "$"
-END_PATTERN = r"^End Iteration ([0-9]+) with error " + NUMBER + "$"
-WALL_PATTERN = r"^wall time " + NUMBER + "s$"
-NODES_PATTERN = r"^Total nodes: ([0-9]+)$"
+PLAIN_PATTERN = r"^Iteration ([0-9]+) with error " + NUMBER + r"\z"
+END_PATTERN = r"^End Iteration ([0-9]+) with error " + NUMBER + r"\z"
+WALL_PATTERN = r"^wall time " + NUMBER + r"s\z"
+NODES_PATTERN = r"^Total nodes: ([0-9]+)\z"
 CONVERGED_ERROR = 1e-6
 
 

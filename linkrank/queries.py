@@ -554,3 +554,225 @@ def stream_log_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     logs_ = ingest.table_stream(spark, data_dir, "run_logs")
     root = _run_stream(lambda out, ck: ingest.stream_log_traces(logs_, out, ck), spark, "traces_stream")
     return ingest.read_traces(spark, root)
+
+
+# ====================================================================== reference SQL
+# DuckDB statements of what the queries above return, over the same tables registered as views.
+# The tests compare each query with its statement; iterative methods are stated as recursive CTEs
+# run past convergence, keeping the first iteration whose largest change is below eps.
+
+_EDGES = "edges AS (SELECT src, dst FROM web_links WHERE src IS NOT NULL AND dst IS NOT NULL)"
+_NODES = "nodes AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges)"
+_CNT = "cnt AS (SELECT count(*)::DOUBLE AS n FROM nodes)"
+_DEG = "deg AS (SELECT src, count(*)::DOUBLE AS d FROM edges GROUP BY src)"
+_DEGREES = ("degrees AS (SELECT n.id, (SELECT count(*) FROM edges e WHERE e.src = n.id) AS out_degree, "
+            "(SELECT count(*) FROM edges e WHERE e.dst = n.id) AS in_degree FROM nodes n)")
+_GRAPH = ", ".join([_EDGES, _NODES, _CNT, _DEG])
+_MAX_STEPS = 200
+
+
+def _power_ctes(alphas: str = "(0.15)") -> str:
+    """Recursive power iteration for the alphas in ``alphas``; defines ``pr(a, id, rank, iterations)``."""
+    return f"""params(a) AS (VALUES {alphas}),
+it(a, i, id, rank) AS (
+  SELECT p.a, 0, n.id, 1.0 / c.n FROM params p, nodes n, cnt c
+  UNION ALL
+  SELECT x.a, x.i + 1, x.id, x.a / c.n + (1 - x.a) * coalesce(s.inflow, 0.0)
+  FROM it x CROSS JOIN cnt c LEFT JOIN (
+    SELECT q.a, e.dst, sum(q.rank / deg.d) AS inflow
+    FROM it q JOIN edges e ON e.src = q.id JOIN deg ON deg.src = q.id GROUP BY q.a, e.dst
+  ) s ON s.a = x.a AND s.dst = x.id
+  WHERE x.i < {_MAX_STEPS}),
+err AS (SELECT y.a, y.i - 1 AS k, max(abs(y.rank - z.rank)) AS e
+        FROM it y JOIN it z ON y.a = z.a AND y.id = z.id AND z.i = y.i - 1 GROUP BY y.a, y.i),
+stop AS (SELECT a, min(k) + 1 AS i FROM err WHERE e < 1e-6 GROUP BY a),
+pr AS (SELECT it.a, it.id, it.rank, stop.i AS iterations FROM it JOIN stop ON it.a = stop.a AND it.i = stop.i)"""
+
+
+def _walk_ctes(rounds: int) -> str:
+    """Recursive random walks (seed 42, alpha 0.15) for rounds 0 .. rounds-1; defines ``visits``."""
+    draw = "('0x' || substr(md5('42:' || w.round || ':' || w.w || ':' || w.hop), {0}, 8))::BIGINT"
+    return f"""wdeg AS (SELECT n.id, count(e.src) AS d FROM nodes n LEFT JOIN edges e ON e.src = n.id GROUP BY n.id),
+slots AS (SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY dst) - 1 AS slot FROM edges),
+walk(round, w, node, hop) AS (
+  SELECT r.round, n.id, n.id, 0 FROM nodes n, range(0, {rounds}) r(round)
+  UNION ALL
+  SELECT w.round, w.w, s.dst, w.hop + 1
+  FROM walk w JOIN wdeg ON wdeg.id = w.node
+  JOIN slots s ON s.src = w.node AND s.slot = {draw.format(9)} % wdeg.d
+  WHERE wdeg.d > 0 AND {draw.format(1)} >= 644245095),
+visits AS (SELECT round::INT AS round, node AS id, count(*) AS visits FROM walk GROUP BY ALL),
+freq AS (SELECT v.round, v.id, v.visits / sum(v.visits) OVER (PARTITION BY v.round) AS f FROM visits v),
+est AS (SELECT round, id, avg(f) OVER (PARTITION BY id ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rank
+        FROM freq),
+est_delta AS (SELECT round, id, rank,
+              abs(rank - coalesce(lag(rank) OVER (PARTITION BY id ORDER BY round), 1.0 / (SELECT n FROM cnt))) AS delta
+              FROM est)"""
+
+
+VALID_EDGES_SQL = "SELECT src, dst FROM web_links WHERE src IS NOT NULL AND dst IS NOT NULL"
+GRAPH_SIZE_SQL = f"WITH {_GRAPH} SELECT (SELECT count(*) FROM nodes)::BIGINT AS num_nodes, (SELECT count(*) FROM edges)::BIGINT AS num_edges"
+NODE_SIDES_SQL = (f"WITH {_GRAPH} SELECT id, id IN (SELECT src FROM edges) AS has_out, "
+                  "id IN (SELECT dst FROM edges) AS has_in FROM nodes")
+OUT_DEGREES_SQL = f"WITH {_EDGES} SELECT src AS id, count(*) AS out_degree FROM edges GROUP BY src"
+SINK_NODES_SQL = f"WITH {_EDGES} SELECT DISTINCT dst AS id FROM edges WHERE dst NOT IN (SELECT src FROM edges)"
+SOURCE_NODES_SQL = f"WITH {_EDGES} SELECT DISTINCT src AS id FROM edges WHERE src NOT IN (SELECT dst FROM edges)"
+CAPPED_EDGES_SQL = f"WITH {_EDGES} SELECT src, dst FROM edges WHERE src < 1010000 AND dst < 1010000"
+LINKED_DECLARED_IDS_SQL = f"WITH {_GRAPH} SELECT id FROM nodes WHERE id BETWEEN 0 AND 1009999"
+ADJACENCY_ROWS_SQL = f"WITH {_EDGES} SELECT src, list_sort(list(dst)) AS dsts FROM edges GROUP BY src"
+FLATTENED_ADJACENCY_SQL = f"WITH {_EDGES} SELECT src, dst FROM edges"
+WATCHED_OUT_EDGES_SQL = f"WITH {_EDGES} SELECT src, dst FROM edges WHERE src IN (SELECT id FROM watch_nodes)"
+GRAPH_PROFILE_SQL = f"""WITH {_GRAPH}, {_DEGREES}
+SELECT (SELECT count(*) FROM nodes)::BIGINT AS nodes, (SELECT count(*) FROM edges)::BIGINT AS edges,
+  (SELECT count(*) FROM web_links WHERE src IS NULL OR dst IS NULL)::BIGINT AS null_rows,
+  (SELECT count(*) FROM degrees WHERE out_degree = 0)::BIGINT AS sinks,
+  (SELECT count(*) FROM degrees WHERE in_degree = 0)::BIGINT AS sources,
+  (SELECT count(*) FROM edges WHERE src = dst)::BIGINT AS self_loops,
+  ((SELECT count(*) FROM edges) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM edges)))::BIGINT AS repeated_edges,
+  (SELECT coalesce(max(out_degree), 0) FROM degrees)::BIGINT AS max_out_degree,
+  (SELECT coalesce(max(in_degree), 0) FROM degrees)::BIGINT AS max_in_degree"""
+DEGREE_COUNTS_SQL = f"""WITH {_GRAPH}, {_DEGREES}
+SELECT 'out' AS direction, out_degree::BIGINT AS degree, count(*) AS nodes FROM degrees GROUP BY out_degree
+UNION ALL SELECT 'in', in_degree::BIGINT, count(*) FROM degrees GROUP BY in_degree"""
+START_RANKS_SQL = f"WITH {_GRAPH} SELECT id, 1.0 / n AS rank, 0.15 / n AS base FROM nodes, cnt"
+FIRST_CONTRIBUTIONS_SQL = f"WITH {_GRAPH} SELECT e.src, e.dst, 0.85 * (1.0 / n) / d AS contribution FROM edges e JOIN deg ON deg.src = e.src, cnt"
+FOLDED_BASE_SQL = f"""WITH {_GRAPH}, q AS (SELECT id FROM nodes WHERE id NOT IN (SELECT dst FROM edges))
+SELECT z.id, 0.15 / n + 0.85 * coalesce((SELECT sum((0.15 / n) / d) FROM edges e JOIN deg ON deg.src = e.src
+  WHERE e.dst = z.id AND e.src IN (SELECT id FROM q)), 0.0) AS base
+FROM (SELECT DISTINCT dst AS id FROM edges) z, cnt"""
+MERGED_START_RANKS_SQL = f"""WITH {_GRAPH}
+SELECT DISTINCT src AS id, 1.0 / n AS rank FROM edges, cnt
+UNION ALL SELECT DISTINCT dst, 0.15 / n FROM edges, cnt WHERE dst NOT IN (SELECT src FROM edges)"""
+ONE_STEP_RANKS_SQL = f"""WITH {_GRAPH}
+SELECT id, 0.15 / n + 0.85 * coalesce((SELECT sum((1.0 / n) / d) FROM edges e JOIN deg ON deg.src = e.src WHERE e.dst = nodes.id), 0.0) AS rank
+FROM nodes, cnt"""
+SINGLE_PASS_RANKS_SQL = f"""WITH {_GRAPH}, r AS (SELECT DISTINCT src AS id FROM edges)
+SELECT id, (CASE WHEN id IN (SELECT id FROM r) THEN 0.15 / 10000000.0 ELSE 0.0 END)
+  + 0.85 * coalesce((SELECT sum((1.0 / 10000000.0) / d) FROM edges e JOIN deg ON deg.src = e.src WHERE e.dst = nodes.id), 0.0) AS rank
+FROM nodes"""
+POWER_RANKS_SQL = f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT id, rank FROM pr"
+TOP_TEN_POWER_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT (row_number() OVER (ORDER BY rank DESC, id))::INT AS position, "
+                     "id, rank FROM pr ORDER BY rank DESC, id LIMIT 10")
+POWER_POSITIONS_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT id, rank, "
+                       "row_number() OVER (ORDER BY rank DESC, id) AS position FROM pr")
+NORMALISED_POWER_SQL = f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT id, rank / sum(rank) OVER () AS rank FROM pr"
+POWER_MASS_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT sum(rank) AS total, "
+                  "coalesce(sum(rank) FILTER (WHERE id NOT IN (SELECT src FROM edges)), 0.0) AS sink_mass, 1 - sum(rank) AS deficit FROM pr")
+CAPPED_POWER_SQL = POWER_RANKS_SQL.replace(
+    "WHERE src IS NOT NULL AND dst IS NOT NULL)", "WHERE src IS NOT NULL AND dst IS NOT NULL AND src < 1010000 AND dst < 1010000)", 1)
+ALPHA_SWEEP_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes('(0.10), (0.15), (0.50)')} "
+                   "SELECT a::DOUBLE AS alpha, id, rank, iterations::INT AS iterations FROM pr")
+WATCHED_NODES_SQL = f"""WITH RECURSIVE {_GRAPH}, {_power_ctes()},
+pos AS (SELECT id, rank, row_number() OVER (ORDER BY rank DESC, id) AS position FROM pr)
+SELECT w.id, pos.rank, pos.position,
+  (SELECT count(*) FROM edges WHERE src = w.id) AS out_degree, (SELECT count(*) FROM edges WHERE dst = w.id) AS in_degree
+FROM (SELECT DISTINCT id FROM watch_nodes) w LEFT JOIN pos ON pos.id = w.id"""
+WALK_VISITS_SQL = f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(3)} SELECT round, id, visits FROM visits"
+RUNNING_WALK_ESTIMATE_SQL = f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(5)} SELECT round::INT AS round, id, rank, delta FROM est_delta"
+QUICK_WALK_TOP_SQL = (f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(1)} SELECT (row_number() OVER (ORDER BY f DESC, id))::INT AS position, "
+                      "id, f AS rank FROM freq ORDER BY f DESC, id LIMIT 10")
+
+_BEST = "best AS (SELECT run, id, max(rank) AS rank FROM run_ranks WHERE rank IS NOT NULL GROUP BY run, id)"
+RUN_SHARES_SQL = f"WITH {_BEST} SELECT run, id, rank / sum(rank) OVER (PARTITION BY run) AS rank FROM best"
+RUN_POSITIONS_SQL = f"WITH {_BEST} SELECT run, id, rank, row_number() OVER (PARTITION BY run ORDER BY rank DESC, id) AS position FROM best"
+RUN_TOP_TEN_SQL = (f"WITH {_BEST} SELECT * FROM (SELECT run, (row_number() OVER (PARTITION BY run ORDER BY rank DESC, id))::INT AS position, "
+                   "id, rank FROM best) WHERE position <= 10")
+RUN_DELTA_SQL = f"""WITH {_BEST}, o AS (SELECT id, rank FROM best WHERE run = 'snap-2026-02-power-a0.15'),
+n AS (SELECT id, rank FROM best WHERE run = 'snap-2026-02-power-a0.10')
+SELECT coalesce(o.id, n.id) AS id, abs(coalesce(n.rank, 0.0) - coalesce(o.rank, 0.0)) AS delta FROM o FULL JOIN n ON o.id = n.id"""
+RUN_PAIR_ERRORS_SQL = f"""WITH {_BEST}, runs AS (SELECT DISTINCT run FROM run_ranks)
+SELECT a.run AS old_run, b.run AS new_run, coalesce((
+  SELECT max(abs(coalesce(y.rank, 0.0) - coalesce(x.rank, 0.0)))
+  FROM (SELECT id, rank FROM best WHERE run = a.run) x FULL JOIN (SELECT id, rank FROM best WHERE run = b.run) y ON x.id = y.id), 0.0) AS error
+FROM runs a, runs b WHERE a.run <> b.run"""
+WATCHED_SCORES_SQL = "SELECT DISTINCT run, id, rank FROM run_ranks WHERE id IN (SELECT id FROM watch_nodes)"
+SINK_SCORES_SQL = f"WITH {_EDGES} SELECT DISTINCT run, id, rank FROM run_ranks WHERE id IN (SELECT dst FROM edges) AND id NOT IN (SELECT src FROM edges)"
+BASELINE_TOP_SHIFTS_SQL = f"""WITH {_BEST}, pos AS (SELECT run, id, row_number() OVER (PARTITION BY run ORDER BY rank DESC, id) AS position FROM best),
+b AS (SELECT id, position AS baseline_position FROM pos WHERE run = 'snap-2026-02-power-a0.15' AND position <= 10),
+others AS (SELECT DISTINCT run FROM run_ranks WHERE run <> 'snap-2026-02-power-a0.15')
+SELECT b.id, b.baseline_position, others.run, pos.position, pos.position - b.baseline_position AS shift
+FROM b CROSS JOIN others LEFT JOIN pos ON pos.run = others.run AND pos.id = b.id"""
+_EXPORT = "ex AS (SELECT DISTINCT run, id, rank FROM run_ranks WHERE rank IS NOT NULL)"
+EXPORTED_BEST_FIRST_SQL = f"WITH {_EXPORT} SELECT run, row_number() OVER (PARTITION BY run ORDER BY rank DESC, id, rank) AS position, id, rank FROM ex"
+EXPORTED_BY_ID_SQL = f"WITH {_EXPORT} SELECT run, row_number() OVER (PARTITION BY run ORDER BY id, rank DESC) AS position, id, rank FROM ex"
+PUBLISHED_SCORES_SQL = f"WITH {_BEST} SELECT run, id, rank FROM best"
+
+_LOG_ENTRIES = r"""lines AS (SELECT DISTINCT run, line FROM run_logs),
+ent AS (
+  SELECT run, 'plain' AS style, regexp_extract(line, '^Iteration ([0-9]+) with error (.*)$', 1)::INT AS k,
+         regexp_extract(line, '^Iteration ([0-9]+) with error (.*)$', 2)::DOUBLE AS e FROM lines
+  WHERE regexp_matches(line, '^Iteration [0-9]+ with error -?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+  UNION ALL
+  SELECT run, 'end', regexp_extract(line, '^End Iteration ([0-9]+) with error (.*)$', 1)::INT,
+         regexp_extract(line, '^End Iteration ([0-9]+) with error (.*)$', 2)::DOUBLE FROM lines
+  WHERE regexp_matches(line, '^End Iteration [0-9]+ with error -?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')),
+marked AS (SELECT DISTINCT run FROM ent WHERE style = 'plain' AND k = 0 AND e = 1.0),
+trace AS (
+  SELECT run, (CASE WHEN style = 'end' THEN k WHEN run IN (SELECT run FROM marked) THEN k - 1 ELSE k END)::INT AS iteration, max(e) AS error
+  FROM ent WHERE NOT (style = 'plain' AND k = 0 AND e = 1.0 AND run IN (SELECT run FROM marked)) GROUP BY ALL)"""
+LOGGED_TRACES_SQL = f"WITH {_LOG_ENTRIES} SELECT run, iteration, error FROM trace"
+LOGGED_DECAY_SQL = f"""WITH {_LOG_ENTRIES},
+r AS (SELECT t.run, t.error / p.error AS ratio FROM trace t JOIN trace p ON p.run = t.run AND p.iteration = t.iteration - 1
+      WHERE t.error > 0 AND p.error > 0)
+SELECT run, exp(avg(ln(ratio))) AS decay, count(*)::INT AS steps FROM r GROUP BY run"""
+RUN_CHECKS_SQL = """SELECT run, lower(trim(method)) AS method, reason IS NULL AS valid, reason FROM (
+  SELECT run, method, CASE
+    WHEN lower(trim(method)) NOT IN ('power', 'deferred_sinks', 'folded_sources', 'monte_carlo', 'single_pass') THEN 'unknown method'
+    WHEN NOT ((alpha > 0 AND alpha <= 1) OR (alpha = 0 AND lower(trim(method)) = 'power' AND max_iter IS NOT NULL)) THEN 'alpha must be in (0, 1], or 0 for power with max_iter'
+    WHEN eps IS NULL OR eps < 0 THEN 'eps must be >= 0'
+    WHEN max_iter IS NOT NULL AND max_iter < 1 THEN 'max_iter must be null or >= 1'
+    WHEN lower(trim(method)) = 'monte_carlo' AND seed IS NULL THEN 'monte_carlo needs a seed'
+    WHEN lower(trim(method)) = 'single_pass' AND (num_nodes IS NULL OR num_nodes < 1) THEN 'single_pass needs num_nodes >= 1'
+  END AS reason FROM runs)"""
+
+_CLEAN = r"regexp_replace(regexp_replace(line, '^ +', ''), ' *\r? *$', '')"
+_EDGE_KINDS = f"""ll AS (SELECT DISTINCT file, pos, line, {_CLEAN} AS t FROM graph_lines WHERE file LIKE '%-links.txt'),
+kinds AS (SELECT file, pos, t, CASE WHEN t = '' THEN 'blank' WHEN t LIKE '#%' THEN 'comment'
+  WHEN regexp_matches(split_part(t, chr(9), 1), '^[0-9]+$') AND regexp_matches(split_part(t, chr(9), 2), '^[0-9]+$')
+   AND strpos(t, chr(9)) > 0 AND TRY_CAST(split_part(t, chr(9), 1) AS BIGINT) IS NOT NULL
+   AND TRY_CAST(split_part(t, chr(9), 2) AS BIGINT) IS NOT NULL THEN 'valid' ELSE 'malformed' END AS kind FROM ll)"""
+EDGE_LIST_EDGES_SQL = (f"WITH {_EDGE_KINDS} SELECT file, split_part(t, chr(9), 1)::BIGINT AS src, "
+                       "split_part(t, chr(9), 2)::BIGINT AS dst FROM kinds WHERE kind = 'valid'")
+EDGE_LIST_LINE_KINDS_SQL = f"""WITH {_EDGE_KINDS} SELECT file, count(*) AS lines, count(*) FILTER (WHERE kind = 'blank') AS blank,
+  count(*) FILTER (WHERE kind = 'comment') AS comments, count(*) FILTER (WHERE kind = 'valid') AS valid,
+  count(*) FILTER (WHERE kind = 'malformed') AS malformed FROM kinds GROUP BY file"""
+STREAMED_EDGES_SQL = (f"WITH {_EDGE_KINDS} SELECT file, pos, split_part(t, chr(9), 1)::BIGINT AS src, "
+                      "split_part(t, chr(9), 2)::BIGINT AS dst FROM kinds WHERE kind = 'valid'")
+_RANK_PARSE = f"""rl AS (SELECT DISTINCT file, pos, {_CLEAN} AS t FROM rank_lines),
+sp AS (SELECT file, pos, t, CASE WHEN regexp_matches(file, '(^|/)random-') THEN ';' ELSE ',' END AS sep FROM rl WHERE t <> ''),
+parsed AS (SELECT file, pos, TRY_CAST(split_part(t, sep, 1) AS BIGINT) AS id, TRY_CAST(split_part(t, sep, 2) AS DOUBLE) AS rank
+  FROM sp WHERE len(string_split(t, sep)) = 2 AND regexp_matches(split_part(t, sep, 1), '^-?[0-9]+$')
+  AND regexp_matches(split_part(t, sep, 2), '^-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'))"""
+RANK_FILE_SCORES_SQL = f"WITH {_RANK_PARSE} SELECT file, pos, id, rank FROM parsed WHERE id IS NOT NULL AND rank IS NOT NULL"
+RANK_FILE_TOP_TEN_SQL = f"""WITH {_RANK_PARSE}, b AS (SELECT file, id, max(rank) AS rank FROM parsed WHERE id IS NOT NULL AND rank IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT file, (row_number() OVER (PARTITION BY file ORDER BY rank DESC, id))::INT AS position, id, rank FROM b) WHERE position <= 10"""
+SORTED_WALK_FILES_SQL = f"""WITH {_RANK_PARSE}, d AS (SELECT DISTINCT file, id, rank FROM parsed
+  WHERE id IS NOT NULL AND rank IS NOT NULL AND regexp_matches(file, '(^|/)random-'))
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id, rank) AS position, id, rank FROM d"""
+_NUMBERED = f"""nl AS (SELECT DISTINCT file, pos, line, {_CLEAN} AS t FROM graph_lines WHERE file LIKE '%.numbered'),
+np AS (SELECT file, pos, TRY_CAST(split_part(t, '.', 1) AS BIGINT) AS src,
+  CASE WHEN trim(substr(t, strpos(t, '.') + 1)) = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(ltrim(substr(t, strpos(t, '.') + 1), ' '), ' +') END AS toks,
+  strpos(t, '.') > 0 AND regexp_matches(split_part(t, '.', 1), '^-?[0-9]+$') AS shape FROM nl),
+nok AS (SELECT * FROM np WHERE shape AND src IS NOT NULL
+  AND len(list_filter(toks, lambda x: NOT regexp_matches(x, '^-?[0-9]+$') OR TRY_CAST(x AS BIGINT) IS NULL)) = 0)"""
+NUMBERED_ADJACENCY_SQL = f"WITH {_NUMBERED} SELECT file, src, list_transform(toks, lambda x: x::BIGINT) AS dsts FROM nok WHERE src <> -1"
+_POSITIONAL = f"""pl AS (SELECT DISTINCT file, pos, line FROM graph_lines WHERE file LIKE '%.graph-txt'),
+pn AS (SELECT file, pos, line, {_CLEAN.replace('line', 'line')} AS t, row_number() OVER (PARTITION BY file ORDER BY pos) - 2 AS k FROM pl),
+pp AS (SELECT file, pos, k, t, CASE WHEN t = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(t, ' +') END AS toks FROM pn WHERE k >= 0),
+pok AS (SELECT * FROM pp WHERE t <> '' AND len(list_filter(toks, lambda x: NOT regexp_matches(x, '^-?[0-9]+$') OR TRY_CAST(x AS BIGINT) IS NULL)) = 0)"""
+POSITIONAL_ADJACENCY_SQL = f"WITH {_POSITIONAL} SELECT file, k::BIGINT AS src, list_transform(toks, lambda x: x::BIGINT) AS dsts FROM pok"
+NUMBERED_FROM_POSITIONAL_SQL = f"""WITH {_POSITIONAL}, hd AS (SELECT file, t FROM pn WHERE k = -1)
+SELECT file, -1::BIGINT AS id, '-1.' || t AS line FROM hd
+UNION ALL SELECT file, k::BIGINT, k || '.' || array_to_string(list_transform(toks, lambda x: (x::BIGINT)::VARCHAR), ' ') FROM pok"""
+CRAWL_EDGE_AGREEMENT_SQL = f"""WITH {_POSITIONAL}, {_NUMBERED},
+pe AS (SELECT regexp_replace(file, '\\.graph-txt$', '') AS crawl, k AS src, unnest(list_transform(toks, lambda x: x::BIGINT)) AS dst FROM pok),
+ne AS (SELECT regexp_replace(file, '\\.numbered$', '') AS crawl, src, unnest(list_transform(toks, lambda x: x::BIGINT)) AS dst FROM nok WHERE src <> -1),
+pc AS (SELECT crawl, src, dst, count(*) AS p FROM pe GROUP BY ALL), nc AS (SELECT crawl, src, dst, count(*) AS n FROM ne GROUP BY ALL),
+j AS (SELECT coalesce(pc.crawl, nc.crawl) AS crawl, coalesce(p, 0) AS p, coalesce(n, 0) AS n FROM pc FULL JOIN nc
+      ON pc.crawl = nc.crawl AND pc.src = nc.src AND pc.dst = nc.dst),
+both_ AS (SELECT regexp_replace(file, '\\.graph-txt$', '') AS crawl FROM graph_lines WHERE file LIKE '%.graph-txt'
+          INTERSECT SELECT regexp_replace(file, '\\.numbered$', '') FROM graph_lines WHERE file LIKE '%.numbered')
+SELECT b.crawl, coalesce(sum(p), 0)::BIGINT AS positional_edges, coalesce(sum(n), 0)::BIGINT AS numbered_edges,
+  coalesce(sum(greatest(p - n, 0)), 0)::BIGINT AS only_positional, coalesce(sum(greatest(n - p, 0)), 0)::BIGINT AS only_numbered
+FROM both_ b LEFT JOIN j ON j.crawl = b.crawl GROUP BY b.crawl"""
+STREAMED_DEGREES_SQL = f"""WITH {_GRAPH}, {_DEGREES} SELECT id, out_degree::BIGINT AS out_degree, in_degree::BIGINT AS in_degree FROM degrees"""

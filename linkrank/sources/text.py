@@ -87,7 +87,7 @@ def _tokens(text: Column) -> Column:
 
 
 def _all_decimal(tokens: Column, signed: bool = False) -> Column:
-    pattern = r"^-?[0-9]+$" if signed else r"^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if signed else r"^[0-9]+\z"
     return F.forall(tokens, lambda t: t.rlike(pattern) & t.try_cast("bigint").isNotNull())
 
 
