@@ -55,7 +55,9 @@ def with_node_count(nodes: DataFrame, group: str | None, num_nodes: int | None =
         return nodes.withColumn("n", F.lit(float(num_nodes)))
     base = counted if counted is not None else nodes
     if not group:
-        return nodes.withColumn("n", F.lit(float(base.count())))
+        # An empty graph has no rows to divide; a NULL count keeps constant folding from dividing by 0.
+        count = base.count()
+        return nodes.withColumn("n", F.lit(float(count)) if count else F.lit(None).cast("double"))
     counts = base.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n"))
     return nodes.join(_small(counts, counts.count()), group)
 
