@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -120,13 +120,21 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
         new = state.join(inflow, [*keys, "id"], "left").select(
             *keys, "id", new_rank.alias("rank"), "base", "w",
             F.when(frozen, F.lit(None)).otherwise(F.abs(new_rank - F.col("rank"))).alias("delta"))
+        observed = None
+        if not group:
+            # A single graph's error is observed while the state is written: one job per iteration.
+            observed = Observation(f"error-{k}")
+            new = new.observe(observed, agg("delta").alias("error"))
         if state_path:
             step_path = os.path.join(state_path, f"step={k + 1:06d}")
             new.write.mode("overwrite").parquet(step_path)
             cut = spark.read.parquet(step_path)
         else:
             cut = new.checkpoint(eager=True)
-        errors = cut.groupBy(*keys).agg(agg("delta").alias("error")).collect()
+        if observed is not None:
+            errors = [observed.get]
+        else:
+            errors = cut.groupBy(*keys).agg(agg("delta").alias("error")).collect()
         active = [e for e in errors if gkey(e) not in done]
         for e in active:
             g = gkey(e)
