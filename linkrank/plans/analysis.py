@@ -234,3 +234,18 @@ def watch_node_report(edges: DataFrame, watch: DataFrame, ranks: DataFrame | Non
         "id", "rank", "position",
         F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
         F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"))
+
+
+def convergence_trace(edges: DataFrame, method: str = "power", alpha: float = power.DEFAULT_ALPHA,
+                      eps: float = power.DEFAULT_EPS, max_iter: int | None = None,
+                      seed: int = walks.DEFAULT_SEED) -> DataFrame:
+    """The error of every iteration of one method: ``(iteration, error)``, iteration from 0.
+
+    ``method`` is ``power``, ``deferred_sinks``, ``folded_sources`` or ``monte_carlo`` (for which
+    the error of round ``k`` is measured against round ``k - 1``).
+    """
+    if method == "monte_carlo":
+        return walks.pagerank_monte_carlo(edges, alpha, eps, max_iter, seed).trace
+    runner = {"power": power.pagerank, "deferred_sinks": power.pagerank_deferred_sinks,
+              "folded_sources": power.pagerank_folded_sources}[method]
+    return runner(edges, alpha=alpha, eps=eps, max_iter=max_iter).trace

@@ -776,3 +776,13 @@ SELECT b.crawl, coalesce(sum(p), 0)::BIGINT AS positional_edges, coalesce(sum(n)
   coalesce(sum(greatest(p - n, 0)), 0)::BIGINT AS only_positional, coalesce(sum(greatest(n - p, 0)), 0)::BIGINT AS only_numbered
 FROM both_ b LEFT JOIN j ON j.crawl = b.crawl GROUP BY b.crawl"""
 STREAMED_DEGREES_SQL = f"""WITH {_GRAPH}, {_DEGREES} SELECT id, out_degree::BIGINT AS out_degree, in_degree::BIGINT AS in_degree FROM degrees"""
+LOGGED_RUN_SUMMARY_SQL = f"""WITH {_LOG_ENTRIES},
+tr AS (SELECT run, count(*)::INT AS iterations, arg_max(error, iteration) AS final_error FROM trace GROUP BY run),
+ln AS (SELECT run, bool_or(starts_with(line, 'ERROR')) AS failed,
+  max(CASE WHEN regexp_matches(line, '^wall time -?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?s$')
+      THEN regexp_extract(line, '^wall time (.*)s$', 1)::DOUBLE END) AS wall_seconds,
+  max(CASE WHEN regexp_matches(line, '^Total nodes: [0-9]+$') THEN regexp_extract(line, '^Total nodes: ([0-9]+)$', 1)::BIGINT END) AS total_nodes,
+  min(logged_at) AS first_at, max(logged_at) AS last_at FROM run_logs GROUP BY run)
+SELECT ln.run, coalesce(tr.iterations, 0)::INT AS iterations, tr.final_error,
+  coalesce(tr.final_error < 1e-6, false) AS converged, ln.failed, wall_seconds, total_nodes, first_at, last_at
+FROM ln LEFT JOIN tr USING (run)"""

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -39,6 +40,8 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
 
 

@@ -70,6 +70,7 @@ ORACLES = {
     'number_adjacency_files': (queries.number_adjacency_files, queries.NUMBERED_FROM_POSITIONAL_SQL),
     'cross_format_check': (queries.cross_format_check, queries.CRAWL_EDGE_AGREEMENT_SQL),
     'stream_link_degrees': (queries.stream_link_degrees, queries.STREAMED_DEGREES_SQL),
+    'run_log_summary': (queries.run_log_summary, queries.LOGGED_RUN_SUMMARY_SQL),
 }
 
 @pytest.fixture(scope="module")

@@ -71,3 +71,22 @@ def test_read_text_lines_rebuilds_offsets(spark, tmp_path):
     path.write_text(body)
     got = sorted((r["pos"], r["line"]) for r in text.read_text_lines(spark, str(path)).collect())
     assert got == [(0, "# c"), (4, "0\t1"), (8, ""), (9, "12\t3")]
+
+
+def test_file_readers_agree_across_formats(spark, tmp_path):
+    from linkrank.sources import files
+
+    (tmp_path / "e").mkdir()
+    (tmp_path / "p").mkdir()
+    (tmp_path / "n").mkdir()
+    (tmp_path / "e" / "tiny-links.txt").write_text("# tiny\n0\t1\n0\t2\n0\t2\n1\t2\n1\t3\n2\t0\n5\t0\n5\t6\n6\t6\n6\t2\n")
+    (tmp_path / "p" / "tiny.graph-txt").write_text("7\n1 2 2\n2 3\n0\n\n\n0 6\n6 2\n")
+    (tmp_path / "n" / "tiny.numbered").write_text("-1.7\n0.1 2 2\n1.2 3\n2.0\n5.0 6\n6.6 2\n")
+    edge_rows = sorted((r["src"], r["dst"]) for r in files.read_edge_list(spark, str(tmp_path / "e")).rows.collect())
+
+    def flat(parsed):
+        return sorted((r["src"], d) for r in parsed.rows.collect() for d in r["dsts"])
+
+    assert flat(files.read_adjacency(spark, str(tmp_path / "p"))) == edge_rows
+    assert flat(files.read_numbered_adjacency(spark, str(tmp_path / "n"))) == edge_rows
+    assert len(edge_rows) == 10
