@@ -786,3 +786,62 @@ ln AS (SELECT run, bool_or(starts_with(line, 'ERROR')) AS failed,
 SELECT ln.run, coalesce(tr.iterations, 0)::INT AS iterations, tr.final_error,
   coalesce(tr.final_error < 1e-6, false) AS converged, ln.failed, wall_seconds, total_nodes, first_at, last_at
 FROM ln LEFT JOIN tr USING (run)"""
+
+
+def _restricted_power_ctes(node_set: str, edge_set: str, base: str) -> str:
+    """Power iteration over the nodes of ``node_set`` along ``edge_set`` with per-node ``base``.
+
+    Defines ``rit(i, id, rank)``, ``rstop(i)`` and ``rfinal(id, rank)``; ``base`` is a table
+    ``(id, base)``. Degrees count every edge row.
+    """
+    return f"""rit(i, id, rank) AS (
+  SELECT 0, v.id, 1.0 / c.n FROM {node_set} v, cnt c
+  UNION ALL
+  SELECT x.i + 1, x.id, b.base + 0.85 * coalesce(s.inflow, 0.0)
+  FROM rit x JOIN {base} b ON b.id = x.id LEFT JOIN (
+    SELECT e.dst, sum(q.rank / deg.d) AS inflow FROM rit q JOIN {edge_set} e ON e.src = q.id
+    JOIN deg ON deg.src = q.id GROUP BY e.dst) s ON s.dst = x.id
+  WHERE x.i < {_MAX_STEPS}),
+rerr AS (SELECT y.i - 1 AS k, max(abs(y.rank - z.rank)) AS e FROM rit y JOIN rit z ON y.id = z.id AND z.i = y.i - 1 GROUP BY y.i),
+rstop AS (SELECT min(k) + 1 AS i FROM rerr WHERE e < 1e-6),
+rfinal AS (SELECT id, rank FROM rit WHERE i = (SELECT i FROM rstop))"""
+
+
+DEFERRED_SINK_RANKS_SQL = f"""WITH RECURSIVE {_GRAPH},
+linking AS (SELECT DISTINCT src AS id FROM edges),
+inner_edges AS (SELECT src, dst FROM edges WHERE dst IN (SELECT id FROM linking)),
+flat_base AS (SELECT id, 0.15 / n AS base FROM linking, cnt),
+{_restricted_power_ctes('linking', 'inner_edges', 'flat_base')},
+sinks AS (SELECT DISTINCT dst AS id FROM edges WHERE dst NOT IN (SELECT id FROM linking))
+SELECT id, rank FROM rfinal
+UNION ALL
+SELECT t.id, 0.15 / n + 0.85 * coalesce((SELECT sum(f.rank / deg.d) FROM edges e JOIN rfinal f ON f.id = e.src
+  JOIN deg ON deg.src = e.src WHERE e.dst = t.id), 0.0) FROM sinks t, cnt"""
+FOLDED_SOURCE_RANKS_SQL = f"""WITH RECURSIVE {_GRAPH},
+receiving AS (SELECT DISTINCT dst AS id FROM edges),
+held AS (SELECT id FROM nodes WHERE id NOT IN (SELECT id FROM receiving)),
+folded AS (SELECT z.id, 0.15 / n + 0.85 * coalesce((SELECT sum((0.15 / n) / d) FROM edges e JOIN deg ON deg.src = e.src
+  WHERE e.dst = z.id AND e.src IN (SELECT id FROM held)), 0.0) AS base FROM receiving z, cnt),
+inner_edges AS (SELECT src, dst FROM edges WHERE src IN (SELECT id FROM receiving)),
+{_restricted_power_ctes('receiving', 'inner_edges', 'folded')}
+SELECT id, rank FROM rfinal UNION ALL SELECT id, 0.15 / n FROM held, cnt"""
+_WALK_STOP = """wstop AS (SELECT coalesce(min(round) FILTER (WHERE err < 1e-6), 39) AS r FROM
+  (SELECT round, max(delta) AS err FROM est_delta GROUP BY round))"""
+MONTE_CARLO_RANKS_SQL = f"""WITH RECURSIVE {_GRAPH}, {_walk_ctes(40)}, {_WALK_STOP}
+SELECT id, rank FROM est_delta WHERE round = (SELECT r FROM wstop)"""
+METHOD_TRACES_SQL = f"""WITH RECURSIVE {_GRAPH}, {_power_ctes()},
+linking AS (SELECT DISTINCT src AS id FROM edges),
+inner_edges AS (SELECT src, dst FROM edges WHERE dst IN (SELECT id FROM linking)),
+flat_base AS (SELECT id, 0.15 / n AS base FROM linking, cnt),
+{_restricted_power_ctes('linking', 'inner_edges', 'flat_base')},
+receiving AS (SELECT DISTINCT dst AS id FROM edges),
+held AS (SELECT id FROM nodes WHERE id NOT IN (SELECT id FROM receiving)),
+folded AS (SELECT z.id, 0.15 / n + 0.85 * coalesce((SELECT sum((0.15 / n) / d) FROM edges e JOIN deg ON deg.src = e.src
+  WHERE e.dst = z.id AND e.src IN (SELECT id FROM held)), 0.0) AS base FROM receiving z, cnt),
+inner_edges2 AS (SELECT src, dst FROM edges WHERE src IN (SELECT id FROM receiving)),
+{_restricted_power_ctes('receiving', 'inner_edges2', 'folded').replace('rit', 'fit').replace('rerr', 'ferr').replace('rstop', 'fstop').replace('rfinal', 'ffinal')},
+{_walk_ctes(40)}, {_WALK_STOP}
+SELECT 'power' AS method, k::INT AS iteration, e AS error FROM err WHERE k < (SELECT i FROM stop)
+UNION ALL SELECT 'deferred_sinks', k::INT, e FROM rerr WHERE k < (SELECT i FROM rstop)
+UNION ALL SELECT 'folded_sources', k::INT, e FROM ferr WHERE k < (SELECT i FROM fstop)
+UNION ALL SELECT 'monte_carlo', round::INT, max(delta) FROM est_delta WHERE round <= (SELECT r FROM wstop) GROUP BY round"""

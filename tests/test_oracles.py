@@ -13,6 +13,10 @@ from linkrank import queries
 from tests.conftest import assert_rows_match, duck_views
 
 ORACLES = {
+    'pagerank_deferred_sinks': (queries.pagerank_deferred_sinks, queries.DEFERRED_SINK_RANKS_SQL),
+    'pagerank_folded_sources': (queries.pagerank_folded_sources, queries.FOLDED_SOURCE_RANKS_SQL),
+    'pagerank_monte_carlo': (queries.pagerank_monte_carlo, queries.MONTE_CARLO_RANKS_SQL),
+    'convergence_trace': (queries.convergence_trace, queries.METHOD_TRACES_SQL),
     'validate_web_links': (queries.validated_links, queries.VALID_EDGES_SQL),
     'graph_size': (queries.graph_size, queries.GRAPH_SIZE_SQL),
     'node_set': (queries.node_set, queries.NODE_SIDES_SQL),
