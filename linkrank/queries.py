@@ -845,3 +845,58 @@ SELECT 'power' AS method, k::INT AS iteration, e AS error FROM err WHERE k < (SE
 UNION ALL SELECT 'deferred_sinks', k::INT, e FROM rerr WHERE k < (SELECT i FROM rstop)
 UNION ALL SELECT 'folded_sources', k::INT, e FROM ferr WHERE k < (SELECT i FROM fstop)
 UNION ALL SELECT 'monte_carlo', round::INT, max(delta) FROM est_delta WHERE round <= (SELECT r FROM wstop) GROUP BY round"""
+
+_SWEEP = f"{_GRAPH}, {_power_ctes('(0.10), (0.15), (0.50)')}"
+ALPHA_ERROR_CURVES_SQL = f"""WITH RECURSIVE {_SWEEP},
+tr AS (SELECT err.a, err.k, err.e FROM err JOIN stop ON stop.a = err.a WHERE err.k < stop.i)
+SELECT k::INT AS iteration, max(e) FILTER (WHERE a = 0.10) AS error_a010, max(e) FILTER (WHERE a = 0.15) AS error_a015,
+  max(e) FILTER (WHERE a = 0.50) AS error_a050 FROM tr GROUP BY k"""
+ALPHA_TOP_SHIFTS_SQL = f"""WITH RECURSIVE {_SWEEP},
+pos AS (SELECT a, id, row_number() OVER (PARTITION BY a ORDER BY rank DESC, id) AS position FROM pr),
+b AS (SELECT id, position AS bp FROM pos WHERE a = 0.15 AND position <= 10)
+SELECT b.id, p.a::DOUBLE AS alpha, b.bp::INT AS baseline_position, p.position, p.position - b.bp AS shift
+FROM b JOIN pos p ON p.id = b.id AND p.a <> 0.15"""
+CUTOFF_POSITIONS_SQL = f"""WITH RECURSIVE {_GRAPH}, {_power_ctes()},
+b AS (SELECT id, row_number() OVER (ORDER BY rank DESC, id) AS bp FROM pr),
+lim AS (SELECT m.m, it.id, row_number() OVER (PARTITION BY m.m ORDER BY it.rank DESC, it.id) AS position
+        FROM (VALUES (1), (2), (5), (10)) m(m), it, stop WHERE it.i = least(m.m, stop.i))
+SELECT lim.m::INT AS max_iter, b.id, b.bp::INT AS baseline_position, lim.position FROM b JOIN lim ON lim.id = b.id WHERE b.bp <= 10"""
+
+
+def _file_power_ctes(edge_cte: str) -> str:
+    """Power iteration of every file's graph; ``edge_cte`` defines ``fe(file, src, dst)``; gives ``gfinal``."""
+    return f"""{edge_cte},
+fn AS (SELECT file, src AS id FROM fe UNION SELECT file, dst FROM fe),
+fc AS (SELECT file, count(*)::DOUBLE AS n FROM fn GROUP BY file),
+fd AS (SELECT file, src, count(*)::DOUBLE AS d FROM fe GROUP BY file, src),
+git(file, i, id, rank) AS (
+  SELECT fn.file, 0, fn.id, 1.0 / fc.n FROM fn JOIN fc ON fc.file = fn.file
+  UNION ALL
+  SELECT x.file, x.i + 1, x.id, 0.15 / fc.n + 0.85 * coalesce(s.inflow, 0.0)
+  FROM git x JOIN fc ON fc.file = x.file LEFT JOIN (
+    SELECT q.file, e.dst, sum(q.rank / fd.d) AS inflow FROM git q JOIN fe e ON e.file = q.file AND e.src = q.id
+    JOIN fd ON fd.file = q.file AND fd.src = q.id GROUP BY q.file, e.dst) s ON s.file = x.file AND s.dst = x.id
+  WHERE x.i < {_MAX_STEPS}),
+gerr AS (SELECT y.file, y.i - 1 AS k, max(abs(y.rank - z.rank)) AS e FROM git y JOIN git z
+         ON y.file = z.file AND y.id = z.id AND z.i = y.i - 1 GROUP BY y.file, y.i),
+gstop AS (SELECT file, min(k) + 1 AS i FROM gerr WHERE e < 1e-6 GROUP BY file),
+gfinal AS (SELECT git.file, git.id, git.rank FROM git JOIN gstop ON gstop.file = git.file AND gstop.i = git.i)"""
+
+
+EDGE_FILE_RANKS_SQL = f"""WITH RECURSIVE {_EDGE_KINDS},
+{_file_power_ctes("fe AS (SELECT file, split_part(t, chr(9), 1)::BIGINT AS src, split_part(t, chr(9), 2)::BIGINT AS dst FROM kinds WHERE kind = 'valid')")}
+SELECT file, id, rank, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id) AS position FROM gfinal"""
+POSITIONAL_FILE_RANKS_SQL = f"""WITH RECURSIVE {_POSITIONAL},
+{_file_power_ctes("fe AS (SELECT file, k::BIGINT AS src, unnest(list_transform(toks, lambda x: x::BIGINT)) AS dst FROM pok)")}
+SELECT file, id, rank FROM gfinal"""
+NUMBERED_FILE_ONE_PASS_SQL = f"""WITH {_NUMBERED},
+hdr AS (SELECT file, (toks[1])::DOUBLE AS dn FROM nok WHERE src = -1),
+adj AS (SELECT file, src, list_transform(toks, lambda x: x::BIGINT) AS dsts FROM nok WHERE src <> -1),
+ne AS (SELECT file, src, unnest(dsts) AS dst FROM adj),
+od AS (SELECT file, src, count(*) AS d FROM ne GROUP BY ALL),
+ids AS (SELECT file, src AS id FROM adj UNION SELECT file, dst FROM ne),
+infl AS (SELECT ne.file, ne.dst AS id, sum(0.85 * (1.0 / hdr.dn) / od.d) AS s FROM ne JOIN od ON od.file = ne.file AND od.src = ne.src
+         JOIN hdr ON hdr.file = ne.file GROUP BY ALL),
+sc AS (SELECT ids.file, ids.id, (CASE WHEN ids.id IN (SELECT src FROM adj a WHERE a.file = ids.file) THEN 0.15 / hdr.dn ELSE 0.0 END)
+         + coalesce(infl.s, 0.0) AS rank FROM ids JOIN hdr ON hdr.file = ids.file LEFT JOIN infl ON infl.file = ids.file AND infl.id = ids.id)
+SELECT file, id, rank, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id) AS position FROM sc"""

@@ -13,6 +13,12 @@ from linkrank import queries
 from tests.conftest import assert_rows_match, duck_views
 
 ORACLES = {
+    'compare_convergence': (queries.compare_convergence, queries.ALPHA_ERROR_CURVES_SQL),
+    'alpha_rank_shift': (queries.alpha_rank_shift, queries.ALPHA_TOP_SHIFTS_SQL),
+    'iteration_limit_sensitivity': (queries.iteration_limit_sensitivity, queries.CUTOFF_POSITIONS_SQL),
+    'rank_edge_list_files': (queries.rank_edge_list_files, queries.EDGE_FILE_RANKS_SQL),
+    'rank_positional_files_by_id': (queries.rank_positional_files_by_id, queries.POSITIONAL_FILE_RANKS_SQL),
+    'rank_numbered_files_single_pass': (queries.rank_numbered_files_single_pass, queries.NUMBERED_FILE_ONE_PASS_SQL),
     'pagerank_deferred_sinks': (queries.pagerank_deferred_sinks, queries.DEFERRED_SINK_RANKS_SQL),
     'pagerank_folded_sources': (queries.pagerank_folded_sources, queries.FOLDED_SOURCE_RANKS_SQL),
     'pagerank_monte_carlo': (queries.pagerank_monte_carlo, queries.MONTE_CARLO_RANKS_SQL),
