@@ -900,3 +900,64 @@ infl AS (SELECT ne.file, ne.dst AS id, sum(0.85 * (1.0 / hdr.dn) / od.d) AS s FR
 sc AS (SELECT ids.file, ids.id, (CASE WHEN ids.id IN (SELECT src FROM adj a WHERE a.file = ids.file) THEN 0.15 / hdr.dn ELSE 0.0 END)
          + coalesce(infl.s, 0.0) AS rank FROM ids JOIN hdr ON hdr.file = ids.file LEFT JOIN infl ON infl.file = ids.file AND infl.id = ids.id)
 SELECT file, id, rank, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id) AS position FROM sc"""
+
+# Ranks of every method side by side: power (pr), sink deferral (dfin), source folding (ffin),
+# random walks (est_delta up to wstop) and the single pass (sp).
+_ALL_METHODS = f"""{_GRAPH}, {_power_ctes()},
+linking AS (SELECT DISTINCT src AS id FROM edges),
+inner_edges AS (SELECT src, dst FROM edges WHERE dst IN (SELECT id FROM linking)),
+flat_base AS (SELECT id, 0.15 / n AS base FROM linking, cnt),
+{_restricted_power_ctes('linking', 'inner_edges', 'flat_base')},
+dsinks AS (SELECT DISTINCT dst AS id FROM edges WHERE dst NOT IN (SELECT id FROM linking)),
+dfin AS (SELECT id, rank FROM rfinal UNION ALL
+  SELECT t.id, 0.15 / n + 0.85 * coalesce((SELECT sum(f.rank / deg.d) FROM edges e JOIN rfinal f ON f.id = e.src
+    JOIN deg ON deg.src = e.src WHERE e.dst = t.id), 0.0) FROM dsinks t, cnt),
+receiving AS (SELECT DISTINCT dst AS id FROM edges),
+held AS (SELECT id FROM nodes WHERE id NOT IN (SELECT id FROM receiving)),
+folded AS (SELECT z.id, 0.15 / n + 0.85 * coalesce((SELECT sum((0.15 / n) / d) FROM edges e JOIN deg ON deg.src = e.src
+  WHERE e.dst = z.id AND e.src IN (SELECT id FROM held)), 0.0) AS base FROM receiving z, cnt),
+inner_edges2 AS (SELECT src, dst FROM edges WHERE src IN (SELECT id FROM receiving)),
+{_restricted_power_ctes('receiving', 'inner_edges2', 'folded').replace('rit', 'fit').replace('rerr', 'ferr').replace('rstop', 'fstop').replace('rfinal', 'ffinal')},
+ffin AS (SELECT id, rank FROM ffinal UNION ALL SELECT id, 0.15 / n FROM held, cnt),
+{_walk_ctes(40)},
+wround AS (SELECT round, max(delta) AS err FROM est_delta GROUP BY round),
+npr AS (SELECT id, rank / sum(rank) OVER () AS rank FROM pr)"""
+_WALK_AT = ("(SELECT coalesce(min(round) FILTER (WHERE err < 1e-6 AND round < {m}), {m} - 1) FROM wround)")
+
+VARIANT_DIFFERENCES_SQL = f"""WITH RECURSIVE {_ALL_METHODS},
+m AS (SELECT 'power' AS method, id, rank FROM pr UNION ALL SELECT 'deferred_sinks', id, rank FROM dfin
+      UNION ALL SELECT 'folded_sources', id, rank FROM ffin),
+tops AS (SELECT method, list(id ORDER BY rank DESC, id) AS top FROM
+         (SELECT method, id, rank, row_number() OVER (PARTITION BY method ORDER BY rank DESC, id) AS p FROM m) WHERE p <= 10 GROUP BY method),
+pairs AS (SELECT a.method AS method_a, b.method AS method_b FROM tops a, tops b WHERE a.method < b.method)
+SELECT p.method_a, p.method_b,
+  (SELECT max(abs(coalesce(x.rank, 0.0) - coalesce(y.rank, 0.0))) FROM (SELECT id, rank FROM m WHERE method = p.method_a) x
+     FULL JOIN (SELECT id, rank FROM m WHERE method = p.method_b) y ON x.id = y.id) AS max_diff,
+  (SELECT top FROM tops WHERE method = p.method_a) = (SELECT top FROM tops WHERE method = p.method_b) AS same_top10
+FROM pairs p"""
+METHOD_MASS_SQL = f"""WITH RECURSIVE {_ALL_METHODS},
+sp AS (SELECT id, (CASE WHEN id IN (SELECT id FROM linking) THEN 0.15 / 10000000.0 ELSE 0.0 END)
+  + 0.85 * coalesce((SELECT sum((1.0 / 10000000.0) / d) FROM edges e JOIN deg ON deg.src = e.src WHERE e.dst = nodes.id), 0.0) AS rank FROM nodes),
+m AS (SELECT 'power' AS method, id, rank FROM pr UNION ALL SELECT 'deferred_sinks', id, rank FROM dfin
+      UNION ALL SELECT 'folded_sources', id, rank FROM ffin
+      UNION ALL SELECT 'monte_carlo', id, rank FROM est_delta WHERE round = {_WALK_AT.format(m=40)}
+      UNION ALL SELECT 'single_pass', id, rank FROM sp)
+SELECT method, sum(rank) AS total, coalesce(sum(rank) FILTER (WHERE id NOT IN (SELECT id FROM linking)), 0.0) AS sink_mass,
+  1 - sum(rank) AS deficit FROM m GROUP BY method"""
+POWER_WALK_TOPS_SQL = f"""WITH RECURSIVE {_ALL_METHODS},
+p AS (SELECT row_number() OVER (ORDER BY rank DESC, id) AS position, id, rank FROM npr),
+w AS (SELECT row_number() OVER (ORDER BY rank DESC, id) AS position, id, rank FROM est_delta WHERE round = {_WALK_AT.format(m=40)})
+SELECT p.position::INT AS position, p.id AS power_id, p.rank AS power_score, w.id AS walk_id, w.rank AS walk_score,
+  p.id IN (SELECT id FROM w WHERE position <= 10) AS in_both
+FROM p JOIN w ON w.position = p.position WHERE p.position <= 10"""
+WALK_ROUND_LIMITS_SQL = f"""WITH RECURSIVE {_ALL_METHODS},
+lims AS (SELECT m, (SELECT coalesce(min(round) FILTER (WHERE err < 1e-6 AND round < m), m - 1) FROM wround) AS r
+         FROM (VALUES (1), (5), (40)) v(m)),
+ptop AS (SELECT id FROM npr ORDER BY rank DESC, id LIMIT 10),
+wtop AS (SELECT lims.m, e.id, row_number() OVER (PARTITION BY lims.m ORDER BY e.rank DESC, e.id) AS p
+         FROM lims JOIN est_delta e ON e.round = lims.r)
+SELECT lims.m::INT AS max_iter, (lims.r + 1)::INT AS rounds,
+  (SELECT count(*) FROM wtop WHERE wtop.m = lims.m AND p <= 10 AND id IN (SELECT id FROM ptop))::INT AS overlap,
+  (SELECT max(abs(coalesce(e.rank, 0.0) - coalesce(n.rank, 0.0))) FROM (SELECT id, rank FROM est_delta WHERE round = lims.r) e
+     FULL JOIN npr n ON n.id = e.id) AS max_abs_diff
+FROM lims"""

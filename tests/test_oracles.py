@@ -13,6 +13,10 @@ from linkrank import queries
 from tests.conftest import assert_rows_match, duck_views
 
 ORACLES = {
+    'variant_agreement': (queries.variant_agreement, queries.VARIANT_DIFFERENCES_SQL),
+    'rank_mass_by_method': (queries.rank_mass_by_method, queries.METHOD_MASS_SQL),
+    'power_vs_walk_top_k': (queries.power_vs_walk_top_k, queries.POWER_WALK_TOPS_SQL),
+    'walk_rounds_sensitivity': (queries.walk_rounds_sensitivity, queries.WALK_ROUND_LIMITS_SQL),
     'compare_convergence': (queries.compare_convergence, queries.ALPHA_ERROR_CURVES_SQL),
     'alpha_rank_shift': (queries.alpha_rank_shift, queries.ALPHA_TOP_SHIFTS_SQL),
     'iteration_limit_sensitivity': (queries.iteration_limit_sensitivity, queries.CUTOFF_POSITIONS_SQL),
