@@ -961,3 +961,53 @@ SELECT lims.m::INT AS max_iter, (lims.r + 1)::INT AS rounds,
   (SELECT max(abs(coalesce(e.rank, 0.0) - coalesce(n.rank, 0.0))) FROM (SELECT id, rank FROM est_delta WHERE round = lims.r) e
      FULL JOIN npr n ON n.id = e.id) AS max_abs_diff
 FROM lims"""
+
+
+def _file_variant_ctes(kind: str) -> str:
+    """Per-file sink deferral (``kind="deferred"``) or source folding (``"folded"``); gives ``vfin``."""
+    edges = ("fe AS (SELECT file, split_part(t, chr(9), 1)::BIGINT AS src, split_part(t, chr(9), 2)::BIGINT AS dst "
+             "FROM kinds WHERE kind = 'valid')")
+    common = f"""{edges},
+fn AS (SELECT file, src AS id FROM fe UNION SELECT file, dst FROM fe),
+fc AS (SELECT file, count(*)::DOUBLE AS n FROM fn GROUP BY file),
+fd AS (SELECT file, src, count(*)::DOUBLE AS d FROM fe GROUP BY file, src)"""
+    if kind == "deferred":
+        sets = """vs AS (SELECT DISTINCT file, src AS id FROM fe),
+ve AS (SELECT fe.file, fe.src, fe.dst FROM fe JOIN vs ON vs.file = fe.file AND vs.id = fe.dst),
+vb AS (SELECT vs.file, vs.id, 0.15 / fc.n AS base FROM vs JOIN fc ON fc.file = vs.file)"""
+    else:
+        sets = """vs AS (SELECT DISTINCT file, dst AS id FROM fe),
+vq AS (SELECT file, id FROM fn EXCEPT SELECT file, id FROM vs),
+ve AS (SELECT fe.file, fe.src, fe.dst FROM fe JOIN vs ON vs.file = fe.file AND vs.id = fe.src),
+vin AS (SELECT fe.file, fe.dst AS id, sum(0.85 * (0.15 / fc.n) / fd.d) AS s FROM fe JOIN vq ON vq.file = fe.file AND vq.id = fe.src
+        JOIN fc ON fc.file = fe.file JOIN fd ON fd.file = fe.file AND fd.src = fe.src GROUP BY ALL),
+vb AS (SELECT vs.file, vs.id, 0.15 / fc.n + coalesce(vin.s, 0.0) AS base FROM vs JOIN fc ON fc.file = vs.file
+       LEFT JOIN vin ON vin.file = vs.file AND vin.id = vs.id)"""
+    loop = f"""vit(file, i, id, rank) AS (
+  SELECT vs.file, 0, vs.id, 1.0 / fc.n FROM vs JOIN fc ON fc.file = vs.file
+  UNION ALL
+  SELECT x.file, x.i + 1, x.id, vb.base + 0.85 * coalesce(s.inflow, 0.0)
+  FROM vit x JOIN vb ON vb.file = x.file AND vb.id = x.id LEFT JOIN (
+    SELECT q.file, e.dst, sum(q.rank / fd.d) AS inflow FROM vit q JOIN ve e ON e.file = q.file AND e.src = q.id
+    JOIN fd ON fd.file = q.file AND fd.src = q.id GROUP BY q.file, e.dst) s ON s.file = x.file AND s.dst = x.id
+  WHERE x.i < {_MAX_STEPS}),
+verr AS (SELECT y.file, y.i - 1 AS k, max(abs(y.rank - z.rank)) AS e FROM vit y JOIN vit z
+         ON y.file = z.file AND y.id = z.id AND z.i = y.i - 1 GROUP BY y.file, y.i),
+vstop AS (SELECT file, min(k) + 1 AS i FROM verr WHERE e < 1e-6 GROUP BY file),
+vr AS (SELECT vit.file, vit.id, vit.rank FROM vit JOIN vstop ON vstop.file = vit.file AND vstop.i = vit.i)"""
+    if kind == "deferred":
+        tail = """vfin AS (SELECT file, id, rank FROM vr UNION ALL
+  SELECT t.file, t.id, 0.15 / fc.n + coalesce((SELECT sum(0.85 * r.rank / fd.d) FROM fe JOIN vr r ON r.file = fe.file AND r.id = fe.src
+    JOIN fd ON fd.file = fe.file AND fd.src = fe.src WHERE fe.file = t.file AND fe.dst = t.id), 0.0)
+  FROM (SELECT file, id FROM fn EXCEPT SELECT file, id FROM vs) t JOIN fc ON fc.file = t.file)"""
+    else:
+        tail = """vfin AS (SELECT file, id, rank FROM vr UNION ALL SELECT vq.file, vq.id, 0.15 / fc.n FROM vq JOIN fc ON fc.file = vq.file)"""
+    return ",\n".join([common, sets, loop, tail])
+
+
+EDGE_FILE_DEFERRED_RANKS_SQL = f"""WITH RECURSIVE {_EDGE_KINDS},
+{_file_variant_ctes("deferred")}
+SELECT file, id, rank, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id) AS position FROM vfin"""
+EDGE_FILE_FOLDED_RANKS_SQL = f"""WITH RECURSIVE {_EDGE_KINDS},
+{_file_variant_ctes("folded")}
+SELECT file, id, rank, row_number() OVER (PARTITION BY file ORDER BY rank DESC, id) AS position FROM vfin"""

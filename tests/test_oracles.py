@@ -13,6 +13,8 @@ from linkrank import queries
 from tests.conftest import assert_rows_match, duck_views
 
 ORACLES = {
+    'rank_edge_list_files_deferred_sinks': (queries.rank_edge_list_files_deferred_sinks, queries.EDGE_FILE_DEFERRED_RANKS_SQL),
+    'rank_edge_list_files_folded_sources': (queries.rank_edge_list_files_folded_sources, queries.EDGE_FILE_FOLDED_RANKS_SQL),
     'variant_agreement': (queries.variant_agreement, queries.VARIANT_DIFFERENCES_SQL),
     'rank_mass_by_method': (queries.rank_mass_by_method, queries.METHOD_MASS_SQL),
     'power_vs_walk_top_k': (queries.power_vs_walk_top_k, queries.POWER_WALK_TOPS_SQL),
