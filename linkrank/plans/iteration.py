@@ -1,17 +1,19 @@
 """The driver-side loop of a ranking method: one Catalyst plan per iteration, one small result back.
 
-Each iteration is one Spark job. The edges stay persisted and hash-partitioned by source; the new
-state is written reliably (``checkpoint()`` into the session's checkpoint folder, or a Parquet step
-under ``state_path``), the largest change per graph is read back from it, and the state is
-re-partitioned by node id for the next join. Cutting lineage every iteration keeps the plan and its
-size estimates flat however many iterations run, and a lost executor costs at most the current
-iteration. With ``state_path`` a later call with the same path resumes after the last finished
+Each iteration is one Spark job. The edges stay persisted and hash-partitioned by source. The new
+state is written reliably (``checkpoint()`` into the session's checkpoint folder) while the largest
+change per graph is observed in the same job, then re-partitioned by node id for the next join, so
+the plan stays constant however many iterations run and a lost executor costs one iteration. With
+``cut_every > 1`` the states in between stay persisted instead, keeping their partitioning. With ``state_path`` every iteration is written
+as a Parquet step there, and a later call with the same path resumes after the last finished
 iteration.
 """
 
 from __future__ import annotations
 
+import logging
 import os
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +24,8 @@ from pyspark.sql.utils import AnalysisException
 from linkrank.plans.layout import EdgeLayout, propagate
 from linkrank.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RankRun:
@@ -67,7 +71,8 @@ def _load_progress(spark, state_path, group):
 
 
 def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | None,
-            state_path: str | None = None, keep: tuple = (), measure: str = "max") -> RankRun:
+            state_path: str | None = None, keep: tuple = (), measure: str = "max",
+            cut_every: int = 1) -> RankRun:
     """Run ``rank' = base + sum(rank * w)`` over the layout's edges until every graph converges.
 
     ``state`` holds ``(group?, id, rank, base, w)`` for the iterated nodes, partitioned like
@@ -77,6 +82,13 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
     ``measure`` is the error per iteration: ``"max"`` (largest change per node) or ``"sum"``
     (total absolute change). ``keep`` lists update counts whose ranks are returned in
     ``snapshots`` (the final ranks stand in for counts the run did not reach).
+
+    ``cut_every`` sets how often lineage is cut with a reliable checkpoint (followed by one N-row
+    re-partition of the state). In between, the state stays persisted and keeps its partitioning,
+    so no state moves; but each persisted state carries the previous one's plan, which makes plan
+    handling grow with the gap. Cutting every iteration (the default) keeps each iteration's plan
+    constant; a gap of a few iterations suits clusters where reliable writes cost more than the
+    state shuffle and the re-planning.
     """
     spark = state.sparkSession
     group, keys, parts = layout.group, layout.keys, layout.partitions
@@ -110,7 +122,9 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             max_iter is not None and k >= max_iter)
     agg = {"max": F.max, "sum": F.sum}[measure]
     snapshots: dict = {}
+    cached = None
     while not all_done and (max_iter is None or k < max_iter):
+        started = time.monotonic()
         frozen = F.col(group).isin(sorted(done)) if (group and done) else F.lit(False)
         messages = state.where(F.col("w").isNotNull() & ~frozen).select(
             *keys, F.col("id").alias("src"), (F.col("rank") * F.col("w")).alias("m"))
@@ -120,8 +134,9 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
         new = state.join(inflow, [*keys, "id"], "left").select(
             *keys, "id", new_rank.alias("rank"), "base", "w",
             F.when(frozen, F.lit(None)).otherwise(F.abs(new_rank - F.col("rank"))).alias("delta"))
+        cut_now = bool(state_path) or (k + 1 - start) % cut_every == 0
         observed = None
-        if not group:
+        if cut_now and not group:
             # A single graph's error is observed while the state is written: one job per iteration.
             observed = Observation(f"error-{k}")
             new = new.observe(observed, agg("delta").alias("error"))
@@ -129,12 +144,18 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             step_path = os.path.join(state_path, f"step={k + 1:06d}")
             new.write.mode("overwrite").parquet(step_path)
             cut = spark.read.parquet(step_path)
-        else:
+        elif cut_now:
             cut = new.checkpoint(eager=True)
+        else:
+            cut = new.persist()
         if observed is not None:
             errors = [observed.get]
         else:
+            # Over a persisted state this aggregate is also the job that builds the cache.
             errors = cut.groupBy(*keys).agg(agg("delta").alias("error")).collect()
+        if cached is not None:
+            cached.unpersist()
+        cached = None if cut_now else cut
         active = [e for e in errors if gkey(e) not in done]
         for e in active:
             g = gkey(e)
@@ -142,14 +163,20 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             iterations[g] = k + 1
             if e["error"] is None or e["error"] < eps:
                 done.add(g)
+        log.info("iteration %d: %s (%.2fs)", k, ", ".join(
+            f"{gkey(e)}={e['error']}" if group else str(e["error"]) for e in active), time.monotonic() - started)
         if state_path:
             fresh = trace_frame(spark, [r for r in trace_rows if r[-2] == k], group, group_type)
             fresh.write.mode("append").parquet(os.path.join(state_path, "trace"))
         k += 1
         all_done = not active or all(gkey(e) in done for e in errors)
-        state = cut.select(*cols).repartition(parts, *keys, "id")
+        state = cut.select(*cols).repartition(parts, *keys, "id") if cut_now else cut.select(*cols)
         if k in keep:
-            snapshots[k] = cut.select(*keys, "id", "rank")
+            kept = cut.select(*keys, "id", "rank")
+            snapshots[k] = kept if cut_now else kept.checkpoint(eager=True)
+    if cached is not None:
+        state = cached.select(*cols).checkpoint(eager=True)
+        cached.unpersist()
     ranks = state.select(*keys, "id", "rank")
     for k_keep in keep:
         if k_keep > k:

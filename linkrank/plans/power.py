@@ -117,13 +117,13 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame | None = None, alpha: float
 def pagerank(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps: float = DEFAULT_EPS,
              max_iter: int | None = None, num_nodes: int | None = None, group: str | None = None,
              state_path: str | None = None, layout=None, keep: tuple = (),
-             measure: str = "max") -> RankRun:
+             measure: str = "max", cut_every: int = 1) -> RankRun:
     """Power iteration until the largest change per node is below ``eps``.
 
     Returns ranks ``(group?, id, rank)`` together with the error of every iteration. Pass a
     prepared ``layout`` (from :func:`linkrank.plans.layout.prepare_layout`) to share partitioned
     edges between runs, and ``state_path`` to make the run resumable after a stop. ``keep`` and
-    ``measure`` are passed to :func:`linkrank.plans.iteration.iterate`.
+    ``measure`` and ``cut_every`` are passed to :func:`linkrank.plans.iteration.iterate`.
     """
     check_params(alpha, eps, max_iter)
     own = layout is None
@@ -132,7 +132,7 @@ def pagerank(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps: float = DEFAUL
     nodes = with_node_count(layout.nodes, group, num_nodes)
     state = nodes.select(*keys, "id", (1.0 / F.col("n")).alias("rank"),
                          (F.lit(alpha) / F.col("n")).alias("base"), _damped_weight(alpha).alias("w"))
-    run = iterate(layout, state, eps, max_iter, state_path, keep, measure)
+    run = iterate(layout, state, eps, max_iter, state_path, keep, measure, cut_every)
     if own:
         layout.release()
     return run

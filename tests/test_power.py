@@ -181,3 +181,10 @@ def test_rank_mass_explains_the_gap(spark):
     assert row["total"] == pytest.approx(0.6533076236, abs=1e-9)
     assert row["sink_mass"] == pytest.approx(0.0611830464, abs=1e-9)
     assert row["deficit"] == pytest.approx(1 - 0.6533076236, abs=1e-9)
+
+
+def test_persisted_states_between_cuts_give_the_same_ranks(spark):
+    every = as_dict(power.pagerank(edges(spark)).ranks)
+    gapped = power.pagerank(edges(spark), cut_every=4)
+    assert gapped.num_iterations == 43
+    assert as_dict(gapped.ranks) == pytest.approx(every, abs=1e-15)
