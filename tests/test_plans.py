@@ -50,3 +50,15 @@ def test_propagation_shuffles_only_partial_sums(spark, data_root):
     exchanges = [ln for ln in outside_cache(text) if "Exchange hashpartitioning" in ln]
     assert len(exchanges) == 1 and "dst" in exchanges[0]
     layout.release()
+
+
+def test_plan_size_stays_flat_over_iterations(spark):
+    from linkrank.plans import power
+
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3), (3, 3)], "src long, dst long")
+    sizes = []
+    for steps in (3, 40):
+        run = power.pagerank(edges, eps=0.0, max_iter=steps)
+        assert run.num_iterations == steps
+        sizes.append(len(run.ranks._jdf.queryExecution().optimizedPlan().toString()))
+    assert sizes[1] <= sizes[0] * 1.2
