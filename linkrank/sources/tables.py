@@ -26,6 +26,10 @@ class CheckedLinks:
     edges: DataFrame
     quarantine: DataFrame
 
+    def write_quarantine(self, path: str) -> None:
+        """Write the rows set aside as their own Parquet table, refusing an existing path."""
+        self.quarantine.write.mode("errorifexists").parquet(path)
+
     def counts(self) -> dict:
         """Kept and quarantined row counts, from one pass over the input."""
         return {"kept": self.edges.count(), "quarantined": self.quarantine.count()}

@@ -43,6 +43,10 @@ class Parsed:
     rows: DataFrame
     quarantine: DataFrame
 
+    def write_quarantine(self, path: str) -> None:
+        """Write the malformed lines ``(file, pos, line, reason)`` as a Parquet table, refusing an existing path."""
+        self.quarantine.write.mode("errorifexists").parquet(path)
+
     def check(self, on_error: str) -> "Parsed":
         """``on_error="fail"`` raises on the first malformed line (by file, pos); ``"quarantine"`` keeps going."""
         if on_error == "fail":

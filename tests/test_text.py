@@ -90,3 +90,16 @@ def test_file_readers_agree_across_formats(spark, tmp_path):
     assert flat(files.read_adjacency(spark, str(tmp_path / "p"))) == edge_rows
     assert flat(files.read_numbered_adjacency(spark, str(tmp_path / "n"))) == edge_rows
     assert len(edge_rows) == 10
+
+
+def test_quarantine_tables(spark, tmp_path):
+    from linkrank.sources.tables import validate_web_links
+
+    links = spark.createDataFrame([(1, 2), (1, None), (1, 2), (3, 3)], "src long, dst long")
+    checked = validate_web_links(links)
+    assert checked.counts() == {"kept": 3, "quarantined": 1}
+    checked.write_quarantine(str(tmp_path / "links_bad"))
+    assert spark.read.parquet(str(tmp_path / "links_bad")).count() == 1
+    parsed = text.parse_edge_list(lines(spark, "q-links.txt", "1\t2\nbroken"))
+    parsed.write_quarantine(str(tmp_path / "lines_bad"))
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "lines_bad")).collect()] == ["broken"]
