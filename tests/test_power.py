@@ -188,3 +188,20 @@ def test_persisted_states_between_cuts_give_the_same_ranks(spark):
     gapped = power.pagerank(edges(spark), cut_every=4)
     assert gapped.num_iterations == 43
     assert as_dict(gapped.ranks) == pytest.approx(every, abs=1e-15)
+
+
+def test_one_step_mass_recurrence_on_random_graphs(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=40))
+    def check(rows):
+        n = len({u for e in rows for u in e})
+        sinks = {d for _, d in rows} - {s for s, _ in rows}
+        got = as_dict(power.pagerank_step(edges(spark, rows)))
+        mass = sum(got.values())
+        # Mass after one step: alpha plus the damped mass of the pages that pass rank on.
+        assert mass == pytest.approx(0.15 + 0.85 * (1 - len(sinks) / n), abs=1e-12)
+        assert min(got.values()) >= 0.15 / n - 1e-15
+
+    check()
