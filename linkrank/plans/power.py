@@ -169,8 +169,9 @@ def pagerank_deferred_sinks(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps:
     into_sinks = edges.join(sinks.select(*keys, F.col("id").alias("dst")), [*keys, "dst"], "left_semi")
     sink_ranks = sinks.join(_inflow_once(into_sinks, senders, keys), [*keys, "id"], "left").select(
         *keys, "id", (F.lit(alpha) / F.col("n") + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
-    ranks = run.ranks.unionByName(sink_ranks)
+    ranks = run.ranks.unionByName(sink_ranks).checkpoint(eager=True)
     layout.release()
+    full.unpersist()
     return RankRun(ranks, run.trace, run.iterations)
 
 
@@ -211,8 +212,10 @@ def pagerank_folded_sources(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps:
         *keys, "id", (1.0 / F.col("n")).alias("rank"), "base", _damped_weight(alpha).alias("w"))
     run = iterate(layout, state, eps, max_iter)
     held = full_n.where("in_degree = 0").select(*keys, "id", (F.lit(alpha) / F.col("n")).alias("rank"))
+    ranks = run.ranks.unionByName(held).checkpoint(eager=True)
     layout.release()
-    return RankRun(run.ranks.unionByName(held), run.trace, run.iterations)
+    full.unpersist()
+    return RankRun(ranks, run.trace, run.iterations)
 
 
 def pagerank_single_pass(edges: DataFrame, num_nodes: int | DataFrame, alpha: float = DEFAULT_ALPHA,
