@@ -177,7 +177,9 @@ def running_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running walk estimate and its change for rounds 0 to 4."""
     graph_ = walks.WalkGraph(read_edges(spark, data_dir))
     freq = walks.visit_frequencies(walks.random_walk_visits(graph_, ALPHA, 5, SEED))
-    return walks.running_estimate(freq, graph_.num_nodes)
+    estimate = walks.running_estimate(freq, graph_.num_nodes).checkpoint(eager=True)
+    graph_.release()
+    return estimate
 
 
 def walk_quick_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
