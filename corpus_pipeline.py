@@ -20,7 +20,7 @@ from linkrank.session import checkpoint_dir
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language the compression classifier cannot tell."""
     dictionaries = language.sample_dictionaries(docs, "text", "lang", "doc_id", fold("doc_id", 4) != 2)
-    return language.identify(docs, dictionaries, only_accepted=True).select(*docs.columns)
+    return language.only_accepted(docs, dictionaries)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -133,29 +133,50 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start)
 
 
-def annotated(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None, where: Callable[[list], np.ndarray] | None = None) -> DataFrame:
+def annotated(docs: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None) -> DataFrame:
     """Add columns computed from a text column, slice by slice, in the tasks that read it.
 
     added: their names and types as DDL; a kept column of the same name gives way. compute: takes the
     texts of a slice, returns a value list or array for each added column. keep: the columns kept, all
-    by default. where: from those values, which rows stay.
+    by default.
     """
     new = StructType.fromDDL(added)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias("text of the row"))
-    schema = StructType([*(docs.schema[c] for c in kept), *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(new)
         for part in slices(batches, "text of the row"):
-            values = compute(part["text of the row"])
-            columns = [part[c] for c in kept] + [pa.array(v, type=f.type) for v, f in zip(values, types, strict=True)]
-            out = pa.RecordBatch.from_arrays(columns, names=[*kept, *new.names])
-            yield out if where is None else out.filter(pa.array(where(values)))
+            columns = [part[c] for c in kept] + [pa.array(v, type=f.type) for v, f in zip(compute(part["text of the row"]), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new.names])
 
-    return source.mapInArrow(run, schema)
+    return with_text(docs, text, kept).mapInArrow(run, StructType([*(docs.schema[c] for c in kept), *new.fields]))
+
+
+def chosen(docs: DataFrame, text: str, choose: Callable[[pa.Array], list[bool]]) -> DataFrame:
+    """The rows whose text choose accepts, with their columns as they are."""
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text of the row"):
+            yield part.select(columns).filter(pa.array(choose(part["text of the row"]), pa.bool_()))
+
+    return with_text(docs, text, columns).mapInArrow(run, docs.schema)
+
+
+def with_text(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
+    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias("text of the row"))
+
+
+def wrapped(docs: DataFrame, text: str) -> DataFrame:
+    """(doc, text): all other columns in one struct, so that no name of theirs can clash."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("doc"), F.col(f"`{text}`").alias("text"))
+
+
+def unwrapped(rows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The columns of docs again, from (doc, text)."""
+    return rows.select(*(F.col("text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def fold(key: str | Column, folds: int) -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import BASE, BYTE_VALUES, PUNCTUATION, Words, annotated, as_bytes, scrambled, words_of
+from linkrank.llm.batches import BASE, BYTE_VALUES, PUNCTUATION, Words, annotated, as_bytes, chosen, scrambled, words_of
 
 LEAKS = "leaks array<struct<item_id string, edits int, similarity double>>"
 
@@ -95,7 +95,7 @@ class Items:
         self.bytes = np.diff(texts.bounds)
         offset = words.start - texts.bounds[words.text]
         found = [*walks(words, settings)]
-        start, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+        start, hashes = (np.concatenate(x) for x in zip(*found, strict=True))  # every item has a word
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.offset = hashes[order], words.text[start][order], offset[start][order]
         self.seen = np.zeros(1 << 24, bool)
@@ -129,7 +129,8 @@ def item_groups(benchmark: DataFrame, item: str, text: str, settings: Settings)
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[\\p{L}\\p{N}]")).distinct()
     groups = -(-rows.count() // settings.items_at_once)
     part = F.pmod(F.xxhash64("item", "text"), F.lit(max(1, groups)))
-    return [[(r.item or "", r.text) for r in rows.where(part == i).orderBy("item", "text").collect()] for i in range(groups)]
+    found = ([(r.item or "", r.text) for r in rows.where(part == i).orderBy("item", "text").collect()] for i in range(groups))
+    return [items for items in found if items]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", settings: Settings = Settings()) -> DataFrame:
@@ -148,9 +149,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", settings: Settings = Settings()) -> DataFrame:
     """The rows whose text holds no benchmark item, with their columns as they are."""
-    columns = docs.columns
     for items in item_groups(benchmark, item, "text", settings):
-        docs = annotated(docs, text, LEAKS, searcher(items, settings), columns, lambda v: np.array([not x for x in v[0]], bool)).select(*columns)
+        docs = chosen(docs, text, lambda texts, search=searcher(items, settings): [not x for x in search(texts)[0]])
     return docs
 
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import annotated
+from linkrank.llm.batches import annotated, chosen
 
 BLOCK_BYTES = 4096
 #: Letters count, not layout: A-Z in lower case, other ASCII than letters as blanks.
@@ -88,16 +88,27 @@ class Classifier:
         return self.names[best], score, bool(np.isinf(second) or second - sizes[best] >= self.settings.min_margin * second)
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", keep: list[str] | None = None, only_accepted: bool = False, settings: Settings = Settings()) -> DataFrame:
+def verdicts(dictionaries: dict[str, bytes], settings: Settings):
+    """A function from the texts of a slice to their languages, scores and acceptances."""
+    made: list[Classifier] = []
+
+    def compute(texts: pa.Array) -> list:
+        made or made.append(Classifier(dictionaries, settings))
+        return list(zip(*map(made[0].verdict, texts.to_pylist()), strict=True)) or [[], [], []]
+
+    return compute
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", keep: list[str] | None = None, settings: Settings = Settings()) -> DataFrame:
     """Add lang_pred, score and accepted to each row, judging the whole text.
 
     A text that is null, or has no letter, is `und` with score 0 and is not accepted. Among equally small
     totals the first language by name wins and the verdict is rejected. Repeated rows stay repeated.
     """
-    made: list[Classifier] = []
+    return annotated(docs, text, COLUMNS, verdicts(dictionaries, settings), keep)
 
-    def compute(texts: pa.Array) -> list:
-        made or made.append(Classifier(dictionaries, settings))
-        return list(zip(*map(made[0].verdict, texts.to_pylist()), strict=True)) or [[], [], []]
 
-    return annotated(docs, text, COLUMNS, compute, keep, (lambda v: np.array(v[2], bool)) if only_accepted else None)
+def only_accepted(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", settings: Settings = Settings()) -> DataFrame:
+    """The rows whose language is told with a wide enough margin."""
+    judge = verdicts(dictionaries, settings)
+    return chosen(docs, text, lambda texts: judge(texts)[2])

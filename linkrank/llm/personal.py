@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import annotated, written
+from linkrank.llm.batches import annotated, unwrapped, wrapped, written
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{4}(?:[ -]?\d{4}){3})|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,14}))(?![\w-]|\.\d)")
@@ -116,7 +116,7 @@ def collision_free(found: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """The same rows with personal data in the text replaced, and n_entities added.
+    """The same rows with personal data in the text replaced, and n_entities added (in place of a column of that name).
 
     Covers email addresses, telephone and card numbers, IP addresses, and names after a form of address.
     Equal entities get equal surrogates and different ones different surrogates, across all rows. Texts
@@ -129,21 +129,20 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for old, spans, new in zip(b[text].to_pylist(), b["entities"].to_pylist(), b["surrogates"].to_pylist(), strict=True):
+            for old, spans, new in zip(b["text"].to_pylist(), b["entities"].to_pylist(), b["surrogates"].to_pylist(), strict=True):
                 to, parts, at = dict(new), [], 0
                 for s in spans:
                     parts += [old[at : s["start"]], in_form(old[s["start"] : s["end"]], s["kind"], to[f"{s['kind']}\n{s['value']}"])]
                     at = s["end"]
                 out.append("".join(parts) + old[at:])
-            b = b.set_column(b.schema.get_field_index(text), text, pa.array(out, pa.string()))
-            yield b.select([*columns, "n_entities"])
+            yield pa.RecordBatch.from_arrays([b["doc"], pa.array(out, pa.string()), b["n_entities"]], names=["doc", "text", "n_entities"])
 
-    found = annotated(docs.drop("n_entities", "entities"), text, ENTITIES, find).withColumn("n_entities", F.size("entities").cast("long"))
-    columns = [c for c in docs.columns if c not in ("n_entities", "entities")]
+    found = annotated(wrapped(docs, text), "text", ENTITIES, find).withColumn("n_entities", F.size("entities").cast("long"))
     lists = written(found.where("n_entities > 0").select("entities").distinct())
     each = lists.select(F.to_json("entities").alias("of"), F.explode("entities").alias("e")).select("of", "e.kind", "e.value").distinct()
     pair = F.struct(F.concat_ws("\n", "kind", "value"), "surrogate")
     new = each.join(collision_free(lists, key), ["kind", "value"]).groupBy("of").agg(F.map_from_entries(F.collect_list(pair)).alias("surrogates"))
-    held = found.where("n_entities > 0").withColumn("of", F.to_json("entities")).join(new, "of").select(*columns, "n_entities", "entities", "surrogates")
-    schema = held.select(*columns, "n_entities").schema
-    return found.where("n_entities = 0").select(*columns, "n_entities").unionByName(held.mapInArrow(replace, schema))
+    held = found.where("n_entities > 0").withColumn("of", F.to_json("entities")).join(new, "of")
+    result = found.select("doc", "text", "n_entities")
+    result = result.where("n_entities = 0").unionByName(held.select("doc", "text", "n_entities", "entities", "surrogates").mapInArrow(replace, result.schema))
+    return unwrapped(result.withColumn("doc", F.col("doc").withField("n_entities", F.col("n_entities"))), docs.withColumn("n_entities", F.lit(0)), text)

@@ -85,7 +85,8 @@ def merged_blocks(docs: DataFrame, length: int) -> DataFrame:
     live = docs.mapInArrow(shard, "row long, first int, last int, around long, " + ", ".join(f"{n} long" for n in names)).withColumn("block", F.lit(0).cast("long"))
     for name in names:
         live = live.withColumn("block", F.xxhash64("block", name)).drop(name)
-        shared = live.groupBy("block").count().where("count > 1").select("block")
+        # Written first, so that the join deals both sides anew and can split a block that many suffixes share.
+        shared = written(live.groupBy("block").count().where("count > 1").select("block"))
         live = written(live.join(shared, "block"))
     return live
 

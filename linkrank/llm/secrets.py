@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import annotated, written
+from linkrank.llm.batches import annotated, unwrapped, wrapped, written
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -95,12 +95,11 @@ def without_live_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id
     Examples that many owners hold stay, as do all other characters. Where spans overlap they are
     replaced as one.
     """
-    found = annotated(docs, text, FOUND, scan)
-    spans = judged(written(found.where(F.size("found") > 0).select(*dict.fromkeys((key, owner)), "found")), owner, key, wide_owners)
-    live = F.filter("spans", lambda x: x.live)
+    found = annotated(wrapped(docs, text), "text", FOUND, scan).select("doc", "text", F.col("doc")[key].alias("repository"), F.col("doc")[owner].alias("owner"), "found")
+    spans = judged(written(found.where(F.size("found") > 0).select("owner", "repository", "found")), "owner", "repository", wide_owners)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     piece = lambda done, x: F.when(x.start < done.at, F.struct(done.text.alias("text"), F.greatest(done.at, x.end).alias("at"))).otherwise(
-        F.struct(F.concat(done.text, F.substring(F.col(text), done.at + 1, x.start - done.at), F.lit("["), x.kind, F.lit("]")).alias("text"), x.end.alias("at")))
-    masked = F.aggregate(live, start, piece, lambda done: F.concat(done.text, F.substring(F.col(text), done.at + 1, F.length(text))))
-    dirty = found.where(F.size("found") > 0).withColumn("of", F.to_json("found")).join(spans, "of").withColumn(text, masked)
-    return found.where(F.size("found") == 0).select(*docs.columns).unionByName(dirty.select(*docs.columns))
+        F.struct(F.concat(done.text, F.substring(F.col("text"), done.at + 1, x.start - done.at), F.lit("["), x.kind, F.lit("]")).alias("text"), x.end.alias("at")))
+    masked = F.aggregate(F.filter("spans", lambda x: x.live), start, piece, lambda done: F.concat(done.text, F.substring(F.col("text"), done.at + 1, F.length("text"))))
+    dirty = found.where(F.size("found") > 0).withColumn("of", F.to_json("found")).join(spans, "of").withColumn("text", masked)
+    return unwrapped(found.where(F.size("found") == 0).select("doc", "text").unionByName(dirty.select("doc", "text")), docs, text)
