@@ -7,9 +7,10 @@ per-partition counts (at most one row per partition and group) supplies the offs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import path_exists
 from linkrank.operators.sizing import bounded_broadcast
 from linkrank.session import checkpoint_dir
 
@@ -169,19 +170,25 @@ def publish_run_ranks(scores: DataFrame, table_path: str) -> dict:
     dynamic partition overwrite); other runs stay untouched, and publishing the same input again
     changes nothing. Returns the counts of rows inserted, updated and skipped (unchanged).
     """
-    from pyspark.sql.utils import AnalysisException
-
     spark = scores.sparkSession
     incoming = best_scores(scores).checkpoint(eager=True)
-    try:
-        existing = spark.read.parquet(table_path).select("run", "id", F.col("rank").alias("_old"))
+    existing = spark.createDataFrame([], "run string, id long, _old double")
+    if path_exists(spark, table_path):
+        existing = read_published(spark, table_path).withColumnRenamed("rank", "_old")
         existing = existing.join(incoming.select("run").distinct(), "run", "left_semi")
-    except AnalysisException:
-        existing = spark.createDataFrame([], "run string, id long, _old double")
     compared = incoming.join(existing, ["run", "id"], "left").agg(
         F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
         F.count(F.when(F.col("_old").isNotNull() & (F.col("_old") != F.col("rank")), 1)).alias("updated"),
         F.count(F.when(F.col("_old") == F.col("rank"), 1)).alias("skipped")).first().asDict()
-    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(table_path))
+    # A run without any score gets one row without an id, which replaces its earlier rows.
+    unscored = scores.select("run").distinct().join(incoming.select("run").distinct(), "run", "left_anti").select(
+        "run", F.lit(None).cast("long").alias("id"), F.lit(None).cast("double").alias("rank"))
+    (incoming.select("run", "id", "rank").unionByName(unscored).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(table_path))
     return compared
+
+
+def read_published(spark: SparkSession, table_path: str) -> DataFrame:
+    """The scores ``(run, id, rank)`` of a table that :func:`publish_run_ranks` wrote."""
+    table = spark.read.schema("id long, rank double, run string").parquet(table_path)
+    return table.where(F.col("id").isNotNull()).select("run", "id", "rank")

@@ -6,6 +6,8 @@ scalars) reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -113,19 +115,15 @@ def approximate_pagerank(edges: DataFrame, alpha: float = power.DEFAULT_ALPHA,
                          rel_tol: float = 0.01) -> DataFrame:
     """Normalised PageRank within ``rel_tol`` relative error of every node: ``(id, score)``.
 
-    The update contracts the L1 distance to the fixed point by ``d = 1 - alpha`` per step, so once
-    the total change of an update is at most ``tol``, every node is within ``d/(1-d) * tol`` of the
-    fixed point. Every score is at least ``alpha/N``, and normalising at most doubles the relative
-    error, so the iteration stops when the total change falls below
-    ``rel_tol/2 * (1-d)/d * alpha/N`` (with a further factor 1/2 for rounding). This bound holds for
-    any graph, at the price of more iterations than a fixed ``eps``.
+    An update that changes no node by more than ``t * alpha/N`` leaves at most ``t`` times each node's
+    final rank to come: later changes are at most ``t`` times what the teleport share ``alpha/N``
+    itself adds along the links. Normalising at most doubles the relative error, so the iteration
+    stops below ``0.49 * rel_tol * alpha/N``, on any graph.
     """
     n = node_degrees(edges).count()
     if n == 0:
         return edges.sparkSession.createDataFrame([], "id long, score double")
-    d = 1.0 - alpha
-    tol = rel_tol / 4.0 * (1.0 - d) / max(d, 1e-12) * alpha / n
-    run = power.pagerank(edges, alpha=alpha, eps=tol, measure="sum")
+    run = power.pagerank(edges, alpha=alpha, eps=0.49 * rel_tol * alpha / n)
     return normalize_scores(run.ranks).select("id", F.col("rank").alias("score"))
 
 
@@ -199,29 +197,38 @@ def walk_rounds_sensitivity(edges: DataFrame, rounds=(1, 5, 40), alpha: float =
 
 
 def walk_vs_power_error_bound(edges: DataFrame, rounds=(1, 5, 10, 40), alpha: float = power.DEFAULT_ALPHA,
-                              eps: float = power.DEFAULT_EPS, seed: int = walks.DEFAULT_SEED) -> DataFrame:
+                              eps: float = power.DEFAULT_EPS, seed: int = walks.DEFAULT_SEED,
+                              risk: float = 1e-3) -> DataFrame:
     """Observed and guaranteed distance between walk estimates and normalised power ranks.
 
-    For each round count ``m``: the largest and total absolute difference over nodes, and a
-    per-node 3-sigma bound from the spread of per-round frequencies (the standard error of a mean
-    of ``m`` rounds), maximised over nodes. Returns ``(rounds, max_abs_diff, l1_diff, bound_3sigma)``.
+    The estimate after ``m`` rounds is a node's share ``V/T`` of all visits. For a node of rank ``r``,
+    ``V - r*T`` is a sum of ``m*N`` independent walks' terms with mean 0. A walk's length is at most
+    geometric, so a term's variance is at most ``2r(1+r)/alpha^2``, and with chance ``1 - risk/2`` no
+    walk is longer than ``h = ln(2mN/risk) / -ln(1-alpha)``. Bernstein's inequality over all ``N`` nodes
+    then bounds every difference at once with chance ``1 - risk``, from the first round on. Returns
+    ``(rounds, max_abs_diff, l1_diff, bound)``.
     """
+    spark = edges.sparkSession
     reference = normalized_power_ranks(edges, alpha, eps).checkpoint(eager=True)
-    last = max(rounds)
+    n, top = reference.agg(F.count("*"), F.max("rank")).first()
+    if not n:
+        return spark.createDataFrame([], "rounds int, max_abs_diff double, l1_diff double, bound double")
     graph = walks.WalkGraph(edges)
-    freq = walks.visit_frequencies(walks.random_walk_visits(graph, alpha, last, seed)).checkpoint(eager=True)
+    visits = walks.random_walk_visits(graph, alpha, max(rounds), seed).checkpoint(eager=True)
     graph.release()
     out = []
     for m in rounds:
-        per_node = freq.where(F.col("round") < m).groupBy("id").agg(
-            (F.sum("freq") / m).alias("rank"),
-            F.coalesce(F.stddev_samp("freq"), F.lit(0.0)).alias("_sd"))
-        stats = per_node.join(reference.select("id", F.col("rank").alias("_ref")), "id", "full").agg(
-            F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_ref", F.lit(0.0)))).alias("mx"),
-            F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_ref", F.lit(0.0)))).alias("l1"),
-            F.max(F.lit(3.0) * F.col("_sd") / F.lit(m ** 0.5)).alias("bound")).first()
-        out.append((m, float(stats["mx"] or 0.0), float(stats["l1"] or 0.0), float(stats["bound"] or 0.0)))
-    return edges.sparkSession.createDataFrame(out, "rounds int, max_abs_diff double, l1_diff double, bound_3sigma double")
+        counts = visits.where(F.col("round") < m).groupBy("id").agg(F.sum("visits").alias("visits"))
+        total = counts.agg(F.sum("visits")).first()[0]
+        diff = F.abs(F.coalesce(F.col("visits") / total, F.lit(0.0)) - F.coalesce("rank", F.lit(0.0)))
+        largest, summed = counts.join(reference, "id", "full").agg(F.max(diff), F.sum(diff)).first()
+        longest = 1 + math.log(2 * m * n / risk) / -math.log(1 - alpha) if alpha < 1 else 1.0
+        chance = math.log(4 * n / risk)
+        spread = math.sqrt(2 * m * n * chance * 2 * top * (1 + top) / alpha ** 2)
+        # The reference itself is within eps/alpha of the fixed point.
+        bound = (spread + 2 / 3 * longest * chance) / total + eps / alpha
+        out.append((m, float(largest), float(summed), min(1.0, bound)))
+    return spark.createDataFrame(out, "rounds int, max_abs_diff double, l1_diff double, bound double")
 
 
 def watch_node_report(edges: DataFrame, watch: DataFrame, ranks: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.ranks import number_rows
 from linkrank.plans.iteration import RankRun
 from linkrank.plans import power
+from linkrank.session import path_exists
 from linkrank.sources import text
 from linkrank.sources.writers import write_lines, write_rank_file
 
@@ -29,6 +30,17 @@ class FileJobResult:
     run: RankRun | None = None
 
 
+def refuse_existing(lines: DataFrame, out_path: str | None) -> None:
+    """Fail before any work if the output is already there."""
+    if out_path and path_exists(lines.sparkSession, out_path):
+        raise FileExistsError(f"{out_path} already exists")
+
+
+def set_aside(parsed: text.Parsed, out_path: str, mode: str = "errorifexists") -> None:
+    """Write the malformed lines of a job beside its output, as ``<out_path>-quarantine``."""
+    parsed.quarantine.write.mode(mode).parquet(f"{out_path}-quarantine")
+
+
 METHODS = {
     "power": power.pagerank,
     "deferred_sinks": power.pagerank_deferred_sinks,
@@ -38,7 +50,7 @@ METHODS = {
 
 def rank_edge_list_files(lines: DataFrame, out_path: str | None = None, method: str = "power",
                          alpha: float = power.DEFAULT_ALPHA, eps: float = power.DEFAULT_EPS,
-                         max_iter: int | None = None) -> FileJobResult:
+                         max_iter: int | None = None, single_file: bool = False) -> FileJobResult:
     """Parse every ``*-links.txt`` file, rank its graph, and write ``id,rank`` best first per file.
 
     ``method`` is ``power``, ``deferred_sinks`` or ``folded_sources``. Rows are
@@ -46,22 +58,25 @@ def rank_edge_list_files(lines: DataFrame, out_path: str | None = None, method:
     With ``out_path`` one headerless CSV folder per file is written under it (refusing an existing
     path).
     """
+    refuse_existing(lines, out_path)
     parsed = text.parse_edge_list(lines)
     edges = parsed.rows.select("file", "src", "dst")
     run = METHODS[method](edges, alpha=alpha, eps=eps, max_iter=max_iter, group="file")
     ranked = number_rows(run.ranks, [F.col("rank").desc(), F.col("id").asc()], ["file"])
     if out_path:
-        write_rank_file(ranked, out_path, ",", "rank", group="file")
+        write_rank_file(ranked, out_path, ",", "rank", single_file, group="file")
+        set_aside(parsed, out_path)
     return FileJobResult(ranked.select("file", "id", "rank", "position"), parsed.quarantine, run)
 
 
 def rank_numbered_files_single_pass(lines: DataFrame, out_path: str | None = None,
-                                    alpha: float = power.DEFAULT_ALPHA) -> FileJobResult:
+                                    alpha: float = power.DEFAULT_ALPHA, single_file: bool = False) -> FileJobResult:
     """One rank pass per ``*.numbered`` file with the count declared in its header.
 
     Rows are ``(file, id, rank, position)``; ``run.trace`` holds, per file, the largest change
     against the start rank ``1/D``.
     """
+    refuse_existing(lines, out_path)
     parsed = text.parse_numbered(lines)
     adj = parsed.rows
     edges = adj.select("file", "src", F.explode("dsts").alias("dst"))
@@ -70,7 +85,8 @@ def rank_numbered_files_single_pass(lines: DataFrame, out_path: str | None = Non
     ranks = power.pagerank_single_pass(edges, declared, alpha, listed=listed, group="file")
     ranked = number_rows(ranks, [F.col("rank").desc(), F.col("id").asc()], ["file"])
     if out_path:
-        write_rank_file(ranked, out_path, ",", "rank", group="file")
+        write_rank_file(ranked, out_path, ",", "rank", single_file, group="file")
+        set_aside(parsed, out_path)
     change = ranks.join(F.broadcast(declared), "file").groupBy("file").agg(
         F.max(F.abs(F.col("rank") - 1.0 / F.col("n"))).alias("error"))
     trace = change.select("file", F.lit(0).alias("iteration"), "error")
@@ -86,6 +102,7 @@ def number_adjacency_files(lines: DataFrame, out_path: str | None = None) -> Fil
     ``(file, id, line)`` with ``file`` the input name; with ``out_path`` one text folder per input
     is written, refusing an existing path.
     """
+    refuse_existing(lines, out_path)
     parsed = text.parse_adjacency(lines)
     body = parsed.rows.where(F.size("dsts") > 0).select(
         "file", F.col("src").alias("id"),
@@ -96,39 +113,45 @@ def number_adjacency_files(lines: DataFrame, out_path: str | None = None) -> Fil
     rows = header.unionByName(body)
     if out_path:
         write_lines(rows, out_path, [F.col("id")])
+        set_aside(parsed, out_path)
     return FileJobResult(rows, parsed.quarantine)
 
 
 def rank_positional_files_by_id(lines: DataFrame, out_path: str | None = None,
                                 alpha: float = power.DEFAULT_ALPHA, eps: float = power.DEFAULT_EPS,
-                                max_iter: int | None = None, overwrite: bool = False) -> FileJobResult:
+                                max_iter: int | None = None, overwrite: bool = False,
+                                single_file: bool = False) -> FileJobResult:
     """Rank each positional ``*.graph-txt`` file by power iteration; write ``id;rank`` by id.
 
     Nodes are the ids with an out-edge or an in-edge (an id whose line is blank and that nobody
     lists is no node). Damping is ``1 - alpha``. Rows are ``(file, id, rank)``; ``run.trace`` has
     the error per iteration, and the node count per file is ``rows.groupBy("file").count()``.
     """
+    refuse_existing(lines, None if overwrite else out_path)
     parsed = text.parse_adjacency(lines)
     edges = parsed.rows.select("file", "src", F.explode("dsts").alias("dst"))
     run = power.pagerank(edges, alpha=alpha, eps=eps, max_iter=max_iter, group="file")
     if out_path:
-        write_rank_file(run.ranks, out_path, ";", "id", group="file",
-                        mode="overwrite" if overwrite else "errorifexists")
+        mode = "overwrite" if overwrite else "errorifexists"
+        write_rank_file(run.ranks, out_path, ";", "id", single_file, group="file", mode=mode)
+        set_aside(parsed, out_path, mode)
     return FileJobResult(run.ranks.select("file", "id", "rank"), parsed.quarantine, run)
 
 
-def sort_rank_files(lines: DataFrame, out_path: str | None = None) -> FileJobResult:
+def sort_rank_files(lines: DataFrame, out_path: str | None = None, single_file: bool = False) -> FileJobResult:
     """Re-order ``random-*`` (``id;rank``, id order) files best first, reading exponents numerically.
 
     Exact repeated lines count once. Rows are ``(file, position, id, rank)``; with ``out_path``
     each sorted file is written as headerless ``id;rank`` lines.
     """
+    refuse_existing(lines, out_path)
     walk_files = lines.where(F.col("file").rlike(r"(^|/)random-"))
     parsed = text.parse_rank_lines(walk_files)
     scores = parsed.rows.select("file", "id", "rank").distinct()
     ranked = number_rows(scores, [F.col("rank").desc(), F.col("id").asc(), F.col("rank").asc()], ["file"])
     if out_path:
-        write_rank_file(ranked, out_path, ";", "rank", group="file")
+        write_rank_file(ranked, out_path, ";", "rank", single_file, group="file")
+        set_aside(parsed, out_path)
     return FileJobResult(ranked.select("file", "position", "id", "rank"), parsed.quarantine)
 
 
@@ -193,11 +216,8 @@ def run_configured_rankings(edges: DataFrame, runs: DataFrame, out_path: str | N
     configs = [r.asDict() for r in checked.where("valid").orderBy("run").collect()]
     edges = edges.persist()
     finished = set()
-    if out_path:
-        try:
-            finished = {r["run"] for r in spark.read.parquet(os.path.join(out_path, "_done")).collect()}
-        except Exception:
-            finished = set()
+    if out_path and path_exists(spark, os.path.join(out_path, "_done")):
+        finished = {r["run"] for r in spark.read.parquet(os.path.join(out_path, "_done")).collect()}
     parts = []
     for cfg in configs:
         name = cfg["run"]
@@ -208,15 +228,15 @@ def run_configured_rankings(edges: DataFrame, runs: DataFrame, out_path: str | N
                                 F.lit(run.num_iterations).cast("int").alias("iterations"))
         if out_path:
             rows.drop("run").write.mode("overwrite").parquet(os.path.join(out_path, f"run={name}"))
-            run.trace.select(F.lit(name).alias("run"), "iteration", "error").write.mode("append").parquet(
-                os.path.join(out_path, "_traces"))
+            run.trace.select(F.lit(name).alias("run"), "iteration", "error").write.mode("overwrite").parquet(
+                os.path.join(out_path, "_traces", f"of={name}"))
             spark.createDataFrame([(name,)], "run string").write.mode("append").parquet(
                 os.path.join(out_path, "_done"))
         else:
             parts.append(rows.checkpoint(eager=True))
     edges.unpersist()
     if out_path:
-        table = spark.read.option("basePath", out_path).parquet(
+        table = spark.read.schema("id long, rank double, iterations int, run string").option("basePath", out_path).parquet(
             *[os.path.join(out_path, f"run={c['run']}") for c in configs]) if configs else None
         if table is None:
             return spark.createDataFrame([], "run string, id long, rank double, iterations int")

@@ -76,7 +76,8 @@ def prepare_layout(edges: DataFrame, group: str | None = None, partitions: int |
         persisted += [hot, hot_edges]
     else:
         normal, hot, hot_edges = edges.select(*edge_cols), None, None
-    normal = normal.repartition(parts, *keys, "src").persist()
+    # Sorted once here, so that no iteration sorts the edges for its join.
+    normal = normal.repartition(parts, *keys, "src").sortWithinPartitions(*keys, "src").persist()
     persisted.append(normal)
     return EdgeLayout(group, parts, nodes, normal, hot_edges, hot, num_edges, persisted)
 

@@ -11,6 +11,7 @@ per page, random-walk seed 42.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -26,6 +27,8 @@ from linkrank.sources.writers import write_ranks as write_ranks_csv
 from linkrank.sources.writers import write_ranks_by_id as write_ranks_by_id_csv
 from linkrank.streaming import ingest
 
+log = logging.getLogger(__name__)
+
 ALPHA = 0.15
 EPS = 1e-6
 SEED = 42
@@ -45,8 +48,11 @@ def output_folder(spark: SparkSession, name: str) -> str:
 # ------------------------------------------------------------------ graph structure
 
 def validated_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable link rows (both ends set); rows with a missing end are quarantined."""
-    return validate_web_links(read_table(spark, data_dir, "web_links")).edges
+    """Usable link rows (both ends set); rows with a missing end are written to a table of their own."""
+    checked = validate_web_links(read_table(spark, data_dir, "web_links"))
+    checked.write_quarantine(output_folder(spark, "validate_web_links-quarantine"))
+    log.info("link rows: %s", checked.counts())
+    return checked.edges
 
 
 def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,13 +365,13 @@ def max_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported scores of the watched pages."""
     watched = read_table(spark, data_dir, "watch_nodes").select("id")
-    return rank_ops.lookup_nodes(_run_ranks(spark, data_dir).distinct(), watched).select("run", "id", "rank")
+    return rank_ops.lookup_nodes(_run_ranks(spark, data_dir), watched).select("run", "id", "rank").distinct()
 
 
 def restrict_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported scores of pages that are sinks in today's graph."""
     sinks = graph.sink_nodes(read_edges(spark, data_dir))
-    return rank_ops.restrict_ranks(_run_ranks(spark, data_dir).distinct(), sinks).select("run", "id", "rank")
+    return rank_ops.restrict_ranks(_run_ranks(spark, data_dir), sinks).select("run", "id", "rank").distinct()
 
 
 def _export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,8 +379,12 @@ def _export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every run as headerless id,rank CSV, best first; returns the written lines."""
+    """Export every run as headerless id,rank CSV, best first; returns the written lines.
+
+    Rows without a score are written to a table of their own.
+    """
     rows = _export_rows(spark, data_dir)
+    _run_ranks(spark, data_dir).where(F.col("rank").isNull()).write.parquet(output_folder(spark, "write_ranks-quarantine"))
     write_ranks_csv(rows, output_folder(spark, "write_ranks"), group="run")
     order = [F.col("rank").desc(), F.col("id").asc(), F.col("rank").asc()]
     return rank_ops.number_rows(rows, order, ["run"]).select("run", "position", "id", "rank")
@@ -392,18 +402,33 @@ def publish_run_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exported runs into a published scores table keyed by run and page."""
     table = output_folder(spark, "published")
     rank_ops.publish_run_ranks(_run_ranks(spark, data_dir), table)
-    return spark.read.parquet(table).select("run", "id", "rank")
+    return rank_ops.read_published(spark, table)
+
+
+def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A power iteration that stops after five updates and is resumed from its saved state."""
+    edges, state = read_edges(spark, data_dir), output_folder(spark, "resumed")
+    saved = power.pagerank(edges, ALPHA, EPS, max_iter=5, state_path=state)
+    run = power.pagerank(edges, ALPHA, EPS, state_path=state)
+    return run.ranks.join(saved.ranks.select("id", F.col("rank").alias("saved_rank")), "id").select(
+        "id", "saved_rank", "rank", F.lit(run.num_iterations).cast("int").alias("iterations"))
 
 
 # ------------------------------------------------------------------ text files
 
 def _lines(spark: SparkSession, data_dir: str, name: str = "graph_lines") -> DataFrame:
-    return read_table(spark, data_dir, name).select("file", "pos", "line").dropDuplicates(["file", "pos"])
+    return read_table(spark, data_dir, name).select("file", "pos", "line")
+
+
+def _kept(spark: SparkSession, parsed: text.Parsed, name: str) -> DataFrame:
+    """The typed rows of a parser, once its malformed lines are written to a table of their own."""
+    parsed.write_quarantine(output_folder(spark, f"{name}-quarantine"))
+    return parsed.rows
 
 
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edges of every edge-list file (malformed lines quarantined)."""
-    return text.parse_edge_list(_lines(spark, data_dir)).rows.select("file", "src", "dst")
+    return _kept(spark, text.parse_edge_list(_lines(spark, data_dir)), "read_edge_list").select("file", "src", "dst")
 
 
 def edge_list_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,17 +438,17 @@ def edge_list_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency rows of every positional file, numbered by line."""
-    return text.parse_adjacency(_lines(spark, data_dir)).rows
+    return _kept(spark, text.parse_adjacency(_lines(spark, data_dir)), "read_adjacency")
 
 
 def read_numbered_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency rows of every numbered file."""
-    return text.parse_numbered(_lines(spark, data_dir)).rows
+    return _kept(spark, text.parse_numbered(_lines(spark, data_dir)), "read_numbered_adjacency")
 
 
 def read_rank_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed scores of every rank file, both written forms."""
-    return text.parse_rank_lines(_lines(spark, data_dir, "rank_lines")).rows
+    return _kept(spark, text.parse_rank_lines(_lines(spark, data_dir, "rank_lines")), "read_rank_files")
 
 
 def rank_file_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ def build_session(master: str = "local[*]", app_name: str = "linkrank",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Checkpoints that a later state has replaced go once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -60,3 +62,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of hash partitions every keyed layout in the library uses."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

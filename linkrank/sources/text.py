@@ -67,7 +67,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     byte length of every split's lines. A split's first line starts where the previous split's
     lines end, so no task ever sees more than one split.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line"))
@@ -101,31 +101,35 @@ def _long_array(tokens: Column) -> Column:
 
 # ---------------------------------------------------------------- edge lists
 
-def classify_edge_lines(lines: DataFrame) -> DataFrame:
+def classify_edge_lines(lines: DataFrame, id_type: str = "long") -> DataFrame:
     """Classify edge-list lines: ``(file, pos, line, kind, src, dst)``.
 
     ``kind`` is ``blank``, ``comment``, ``valid`` or ``malformed``. A valid line has two first
-    tab-separated fields that are unsigned decimal integers within 64 bits (leading zeros allowed).
+    tab-separated fields that are unsigned decimal integers within 64 bits (leading zeros allowed), or
+    with ``id_type="string"`` any two non-empty fields, kept as text.
     """
+    if id_type not in ("long", "string"):
+        raise ValueError("id_type must be 'long' or 'string'")
+    read_id = decimal_long if id_type == "long" else (lambda field: F.when(field != "", field))
     text = clean_line("line")
     fields = F.split(text, "\t", -1)
-    src = decimal_long(F.get(fields, 0))
-    dst = decimal_long(F.get(fields, 1))
+    src = read_id(F.get(fields, 0))
+    dst = read_id(F.get(fields, 1))
     kind = (F.when(text == "", "blank").when(text.startswith("#"), "comment")
             .when(src.isNotNull() & dst.isNotNull(), "valid").otherwise("malformed"))
     return lines.select("file", "pos", "line", kind.alias("kind"), src.alias("src"), dst.alias("dst"))
 
 
-def parse_edge_list(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
+def parse_edge_list(lines: DataFrame, on_error: str = "quarantine", id_type: str = "long") -> Parsed:
     """Edges ``(file, pos, src, dst)`` of ``*-links.txt`` lines, one per valid line.
 
     Blank and comment lines are skipped; malformed lines (no tab, non-numeric or out-of-range
     fields) go to the quarantine.
     """
-    kinds = classify_edge_lines(_suffix(lines, EDGE_LIST_SUFFIX))
+    kinds = classify_edge_lines(_suffix(lines, EDGE_LIST_SUFFIX), id_type)
     rows = kinds.where(F.col("kind") == "valid").select("file", "pos", "src", "dst")
     bad = kinds.where(F.col("kind") == "malformed").select(
-        "file", "pos", "line", F.lit("fields are not two decimal ids").alias("reason"))
+        "file", "pos", "line", F.lit("fields are not two ids").alias("reason"))
     return Parsed(rows, bad).check(on_error)
 
 

@@ -21,12 +21,13 @@ from linkrank.sources.text import parse_edge_list, parse_rank_lines
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` files or parts)."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``<folder>/<name>.parquet``, which may be one file or a folder of part files."""
+    path = os.path.join(folder, f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern; this one matches just the table.
+    return reader.parquet(path[:-1] + "[t]")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -148,6 +149,8 @@ def stream_log_traces(logs: DataFrame, table_root: str, checkpoint: str,
 def read_traces(spark: SparkSession, table_root: str) -> DataFrame:
     """The current trace table of :func:`stream_log_traces`."""
     try:
-        return spark.read.parquet(os.path.join(table_root, "traces")).select("run", "iteration", "error")
+        # Stated, since partition names such as 007 would be read as numbers.
+        schema = "iteration int, error double, run string"
+        return spark.read.schema(schema).parquet(os.path.join(table_root, "traces")).select("run", "iteration", "error")
     except AnalysisException:
         return spark.createDataFrame([], "run string, iteration int, error double")
