@@ -4,7 +4,8 @@ Each distinct shingle set is embedded as a short list of minwise tokens. In each
 trees the sets branch by one such token at a time. Nodes that have become small are compared
 exhaustively. In a large node, sets are compared in random blocks: those that nearly equal another set
 of their block follow it and leave, and the others branch again, so a crowd of copies shrinks and a
-crowd of strangers splits. The pairs found are confirmed on full sets before they count as links.
+crowd of strangers splits. Sets that look alike within a block are sent to one place together, as a
+parcel, and compared in full there, so the rows moved grow with the sets and not with their pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from linkrank.llm.batches import BASE, annotated, as_bytes, scrambled, shingled,
 from linkrank.llm.components import components
 
 TOKENS = 64
-#: Other sets with which a set is confirmed besides its leader.
-CLOSEST = 3
 MULTIPLIERS = scrambled(np.arange(1000, 1000 + TOKENS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -31,9 +30,9 @@ class Settings(NamedTuple):
     """percent: of the union that two sets must share to be linked.
 
     trees: 32 at most. Sets that share 85% meet in the first nodes of a tree with chance 0.72, so ten trees
-    miss 3 such pairs in a million. leaf: sets in a small node. maybe: share of equal tokens from which a
-    pair is confirmed on full sets, over five standard deviations below the threshold. follow: the share from
-    which a set of a large node follows another.
+    miss 3 such pairs in a million. leaf: sets in a small node. maybe: share of equal tokens from which
+    two sets are compared in full, over five standard deviations below the threshold. follow: the share from
+    which a set of a large node follows another. at_once: shingles compared together in a task.
     """
 
     words: int = 5
@@ -42,6 +41,7 @@ class Settings(NamedTuple):
     leaf: int = 256
     maybe: float = 0.6
     follow: float = 0.82
+    at_once: int = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -80,77 +80,132 @@ def embedded(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
     return annotated(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")), "text", "n_shingles long, set_id long, tokens binary", compute, ["key", "text_hash"])
 
 
-def pairs_of(ids: np.ndarray, tokens: np.ndarray, settings: Settings) -> tuple[list[tuple[int, int]], list[int]]:
-    """Pairs to confirm among some sets, and those that lead.
-
-    A set that nearly equals an earlier leader follows it. Confirming each set with its leader and its
-    closest others, and all pairs that look alike under different leaders, finds the groups that
-    confirming all pairs would.
-    """
-    alike = (tokens[:, None] == tokens[None]).sum(axis=2)
-    leaders, leader = np.zeros(0, int), np.arange(len(ids))
-    for i in range(len(ids)):
-        near = alike[i, leaders]
-        if near.max(initial=0) >= settings.follow * TOKENS:
-            leader[i] = leaders[near.argmax()]
-        else:
-            leaders = np.append(leaders, i)
-    told = (leader[:, None] != leader) | (leader[:, None] == np.arange(len(ids)))
-    np.fill_diagonal(alike, 0)
-    told[np.arange(len(ids))[:, None], np.argsort(alike, axis=1)[:, -CLOSEST:]] = True
-    x, y = np.nonzero(np.triu((alike >= settings.maybe * TOKENS) & (told | told.T), 1))
-    return [(min(p), max(p)) for p in zip(ids[x].tolist(), ids[y].tolist(), strict=True)], ids[leaders].tolist()
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each index of a symmetric matrix the first index that it reaches, itself included."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        if first[i] >= 0:
+            continue
+        first[i], ahead = i, [i]
+        while ahead:
+            new = np.flatnonzero(linked[ahead.pop()] & (first < 0))
+            first[new] = i
+            ahead.extend(new.tolist())
+    return first
+
+
+def leaders_of(alike: np.ndarray, follow: float) -> list[int]:
+    """The sets left when each that nearly equals an earlier leader follows it."""
+    leaders: list[int] = []
+    for i in range(len(alike)):
+        if alike[i, leaders].max(initial=0) < follow:
+            leaders.append(i)
+    return leaders
+
+
+def parcels(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """Groups of indices that hold each pair at least once, and limit shingles at most or two sets."""
+    chunks, total = [[]], 0
+    for i, size in enumerate(sizes.tolist()):
+        if total and total + size > limit // 2:
+            chunks.append([])
+            total = 0
+        chunks[-1].append(i)
+        total += size
+    if len(chunks) == 1:
+        return [np.array(chunks[0])]
+    return [np.array(x + y) for i, x in enumerate(chunks) for y in chunks[:i]]
 
 
 def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """For each block of a node: pairs (node, a, b) to confirm; of large nodes also the leaders (node, a, null), which branch again."""
+    """For each block of a node: the sets that look alike, as rows (parcel, null, set_id); of large nodes also the leaders (null, node, set_id), which branch again.
+
+    A parcel is named by its members, so that one found in several trees is confirmed once.
+    """
     for batch in batches:
         out: list[list] = [[], [], []]
         for node, members, whole in zip(batch["node"].to_pylist(), batch["members"], batch["whole"].to_pylist(), strict=True):
             ids = members.values.field("set_id").to_numpy()
             # Another order in each node, so that a set has other leaders in other trees.
             order = np.argsort(scrambled(ids.view(np.uint64) ^ np.uint64(node % (1 << 64))))
-            tokens = np.frombuffer(b"".join(members.values.field("tokens").to_pylist()), np.uint16).reshape(len(ids), TOKENS)
-            pairs, leaders = pairs_of(ids[order], tokens[order], settings)
-            for a, b in pairs + [(i, None) for i in leaders if not whole]:
-                for column, value in zip(out, (node, a, b), strict=True):
-                    column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["node", "a", "b"])
-
-
-def candidate_pairs(sets: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct pairs (a, b) of the given sets (set_id, tokens) that share a node and look alike."""
+            tokens = np.frombuffer(b"".join(members.values.field("tokens").to_pylist()), np.uint16).reshape(len(ids), TOKENS)[order]
+            ids, sizes = ids[order], members.values.field("n_shingles").to_numpy()[order]
+            alike = (tokens[:, None] == tokens[None]).sum(axis=2)
+            first = first_linked(alike >= settings.maybe * TOKENS)
+            for i in np.flatnonzero(np.bincount(first) > 1).tolist():
+                group = np.flatnonzero(first == i)
+                for parcel in parcels(sizes[group], settings.at_once):
+                    found = ids[group[parcel]]
+                    name = int(scrambled(scrambled(found.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
+                    for column, value in zip(out, ([name] * len(found), [None] * len(found), found.tolist()), strict=True):
+                        column.extend(value)
+            if not whole:
+                again = ids[leaders_of(alike, settings.follow * TOKENS)].tolist()
+                for column, value in zip(out, ([None] * len(again), [node] * len(again), again), strict=True):
+                    column.extend(value)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["parcel", "node", "set_id"])
+
+
+def candidates(sets: DataFrame, settings: Settings) -> DataFrame:
+    """Distinct rows (parcel, set_id): the given sets (set_id, n_shingles, tokens) that share a node and look alike."""
     # Two tokens open each tree, so that its first nodes are small at any number of sets.
     trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(settings.trees - 1)), lambda t: F.xxhash64(t, F.substring(F.col("tokens"), 4 * t + 1, F.lit(4)))))
-    rows, found, depth = sets.select(trees.alias("node"), "set_id", "tokens"), [], 0
+    rows, found, depth = sets.select(trees.alias("node"), "set_id", "n_shingles", "tokens"), [], 0
     while True:
         sizes = rows.groupBy("node").count().where("count > 1")
         whole = F.col("count") <= settings.leaf
         blocks = F.ceil(F.col("count") / settings.leaf)
         block = F.when(whole, F.lit(0)).otherwise(F.pmod(F.xxhash64("set_id", "node"), blocks))
-        dealt = rows.join(sizes, "node").groupBy("node", block.alias("block"), whole.alias("whole")).agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
-        out = written(dealt.select("node", "whole", "members").mapInArrow(lambda batches: compare(batches, settings), "node long, a long, b long"))
-        found.append(out.where("b IS NOT NULL").select("a", "b"))
-        again = out.where("b IS NULL").select("node", F.col("a").alias("set_id"))
+        dealt = rows.join(sizes, "node").groupBy("node", block.alias("block"), whole.alias("whole")).agg(F.collect_list(F.struct("set_id", "n_shingles", "tokens")).alias("members"))
+        out = written(dealt.select("node", "whole", "members").mapInArrow(lambda batches: compare(batches, settings), "parcel long, node long, set_id long"))
+        found.append(out.where("parcel IS NOT NULL").select("parcel", "set_id"))
+        again = out.where("parcel IS NULL").select("node", "set_id")
         if again.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
         depth += 1
         place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(TOKENS)).cast("int")
-        rows = again.join(sets, "set_id").select(F.xxhash64("node", F.substring(F.col("tokens"), 2 * place + 1, F.lit(2))).alias("node"), "set_id", "tokens")
+        rows = again.join(sets, "set_id").select(F.xxhash64("node", F.substring(F.col("tokens"), 2 * place + 1, F.lit(2))).alias("node"), "set_id", "n_shingles", "tokens")
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, counted for some millions of matrix cells at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    width, out = max(1, (1 << 22) // len(sets)), np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        out += held @ held.T
+    return out
+
 
+def confirmed(parcels: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Links (a, b) that join the sets of each parcel which are similar in full, directly or through others of it; texts has one text for each set_id."""
 
-def confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; texts has one text for each set_id."""
-    both = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("right")), "b")
+    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        shared = shared_shingles(sets)
+        sizes = np.array([len(s) for s in sets])
+        first = first_linked(100 * shared >= settings.percent * (sizes[:, None] + sizes - shared))
+        at, ids = np.flatnonzero(first != np.arange(len(ids))), np.array(ids)
+        return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[first[at]])], names=["a", "b"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "left", 1 << 20):
-            sets = [shingle_sets(part[side], settings.words) for side in ("left", "right")]
-            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)])
-            total = np.array([len(x) + len(y) for x, y in zip(*sets, strict=True)]) - shared
-            yield part.select(["a", "b"]).filter(pa.array(100 * shared >= settings.percent * total))
+        parcel, ids, sets = None, [], []
+        for part in slices(batches, "text", 1 << 20):
+            for name, key, found in zip(part["parcel"].to_pylist(), part["set_id"].to_pylist(), shingle_sets(part["text"], settings.words), strict=True):
+                if name != parcel and ids:
+                    yield links(ids, sets)
+                    ids, sets = [], []
+                parcel = name
+                ids.append(key)
+                sets.append(found)
+        if ids:
+            yield links(ids, sets)
 
-    return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+    return parcels.join(texts, "set_id").select("parcel", "set_id", "text").repartition("parcel").sortWithinPartitions("parcel").mapInArrow(check, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:
@@ -162,11 +217,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     another, component_id is null and kept true.
     """
     rows = written(embedded(docs, key, text, settings.words))
-    sets = written(rows.where("tokens IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("lowest"), F.min_by("text_hash", F.struct(F.col("key").isNull(), "key", "text_hash")).alias("text_hash"), F.first("tokens").alias("tokens")))
-    pairs = written(candidate_pairs(sets.select("set_id", "tokens"), settings))
-    needed = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("set_id", "text_hash")
+    sets = written(rows.where("tokens IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("lowest"), F.min_by("text_hash", F.struct(F.col("key").isNull(), "key", "text_hash")).alias("text_hash"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
+    alike = written(candidates(sets.select("set_id", "n_shingles", "tokens"), settings))
+    needed = sets.join(alike.select("set_id").distinct(), "set_id").select("set_id", "text_hash")
     texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(needed, "text_hash").groupBy("set_id").agg(F.first("text").alias("text"))
-    groups = components(confirmed(pairs, texts, settings)).withColumnRenamed("id", "set_id")
+    groups = components(confirmed(alike, texts, settings)).withColumnRenamed("id", "set_id")
     named = sets.join(groups, "set_id", "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("lowest").alias("smallest"))
     named = named.join(smallest, "component").select("set_id", "smallest", F.lit(True).alias("grouped"))
