@@ -1,15 +1,15 @@
 """Benchmark decontamination by edit distance.
 
-A random walk copies a word sequence to a longer one, at each step staying on a word or moving on as a
-shared random function of step and word decides. Sequences at a small edit distance thereby get outputs
-at a small Hamming distance, and a sample of output places is a locality-sensitive hash. Walks start at
-every word of every text and of every benchmark item; where hashes meet, the item is aligned with the
-text around and the edit distance computed exactly.
+Edits spread over an item leave some run of its characters whole. From the similarity that counts and the
+recall wanted follows how long a run can be relied on; all runs of that length, of every item and every
+text, are hashed. Where hashes meet, the item is laid beside the text around: bounds on the edit distance,
+computed for many places at once, rule out most, and the rest is aligned exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -17,46 +17,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import BASE, BYTE_VALUES, PUNCTUATION, Words, annotated, as_bytes, chosen, scrambled, words_of
+from linkrank.llm.batches import BASE, annotated, chosen, scrambled
 
 LEAKS = "leaks array<struct<item_id string, edits int, similarity double>>"
+#: Run lengths in use; each costs a pass over the text. Shorter runs than the first are everywhere, and longer
+#: ones than the last are rare in an item with an edit in every word.
+RUNS = (4, 5, 6, 7, 8)
+#: Characters of an item compared in one machine word, and codes that tell characters apart there.
+PIECE, CODES = 64, 128
 
 
 class Settings(NamedTuple):
     """similarity: 1 - edits / item length in characters, from which a passage counts as leaked.
 
-    Each of repeats walks takes steps steps and is hashed at places output places, the last among them. A
-    walk that passes fewer than least_words words tells too little and is left out. An item is found by any
-    of its walks that meets no edit, which takes about steps / 2 unchanged words in a row.
+    recall: the chance to find an item that has as many edits as that allows, at random places; with fewer
+    edits it is higher, and verbatim copies are always found.
     """
 
     similarity: float = 0.8
-    repeats: int = 2
-    steps: int = 14
-    places: int = 6
-    least_words: int = 5
+    recall: float = 0.99
     items_at_once: int = 20_000
 
 
-def walks(words: Words, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each repeat: the words from which a walk stays within its text and gets far enough, and the hashes of its sampled outputs."""
-    n = len(words.hash)
-    if not n:
-        return
-    text = np.append(words.text, -1)
-    hashes = np.append(words.hash, np.zeros(settings.steps, np.uint64))
-    for repeat in range(settings.repeats):
-        draw = np.random.default_rng(repeat)
-        sampled = {settings.steps - 1, *draw.choice(settings.steps - 1, settings.places - 1, replace=False).tolist()}
-        at, out = np.arange(n), np.full(n, repeat + 1, np.uint64)
-        for step in range(settings.steps):
-            word = hashes[at]
-            if step in sampled:
-                out = out * np.uint64(BASE) + word
-            # Each step reads another bit of the word's hash: the random function that all walks share.
-            at += ((word >> np.uint64(settings.steps * repeat + step)) & np.uint64(1)).view(np.int64)
-        start = np.flatnonzero((at - np.arange(n) >= settings.least_words) & (text[np.minimum(at, n)] == words.text))
-        yield start, scrambled(out[start])
+@cache
+def reliable_run(size: int, edits: int, recall: float) -> int:
+    """The longest of RUNS that edits at random places leave whole in size characters with chance recall; 0 if none is."""
+    for run in reversed(RUNS):
+        # Ways to place the edits so that all runs between them are shorter.
+        broken = sum((-1) ** j * comb(edits + 1, j) * comb(size - j * run, edits) for j in range((size - edits) // run + 1))
+        if size >= run and broken <= (1 - recall) * comb(size, edits):
+            return run
+    return 0
+
+
+def runs_hash(codes: np.ndarray, run: int) -> np.ndarray:
+    """Hashes of all runs of so many characters."""
+    n = max(0, len(codes) - run + 1)
+    out = np.zeros(n, np.uint64)
+    for i in range(run):
+        out *= np.uint64(BASE)
+        out += codes[i : i + n]
+    return scrambled(out)
+
+
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -84,43 +89,116 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def spaced(c: str) -> bool:
+    """Whether c belongs to a word that blanks or punctuation part from the next; Chinese, Japanese and Thai have no such words."""
+    return c.isalnum() and not ("\u0e00" <= c <= "\u0eff" or "\u3040" <= c <= "\u30ff" or "\u3400" <= c <= "\u9fff" or c >= "\U00020000")
+
+
+def bare(text: str) -> str:
+    """text without the punctuation around it."""
+    word = [i for i, c in enumerate(text) if c.isalnum()]
+    return text[word[0] : word[-1] + 1] if word else text
+
+
 class Items:
-    """Hashed walks of benchmark items, to find and align them in texts."""
+    """Hashed runs of benchmark items, to find and align them in texts."""
 
     def __init__(self, items: list[tuple[str, str]], settings: Settings):
-        self.settings, self.names = settings, [i for i, _ in items]
-        texts = as_bytes(pa.array([t for _, t in items], pa.string()))
-        words = words_of(texts, BYTE_VALUES, PUNCTUATION)
-        self.plain = [plain(t) for _, t in items]
-        self.bytes = np.diff(texts.bounds)
-        offset = words.start - texts.bounds[words.text]
-        found = [*walks(words, settings)]
-        start, hashes = (np.concatenate(x) for x in zip(*found, strict=True))  # every item has a word
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.item, self.offset = hashes[order], words.text[start][order], offset[start][order]
-        self.seen = np.zeros(1 << 24, bool)
-        self.seen[(self.hashes >> np.uint64(40)).astype(np.int64)] = True
+        self.names, self.plain = [i for i, _ in items], [plain(t) for _, t in items]
+        self.most = np.array([int(len(t) * (1 - settings.similarity) + 1e-9) for t in self.plain])
+        runs = [reliable_run(min(len(t), 500), int(min(len(t), 500) * (1 - settings.similarity) + 1e-9), settings.recall) for t in self.plain]
+        self.short = np.array([not run for run in runs])
+        starts: dict[int, list] = {}
+        for i, run in enumerate(runs):
+            if not run:
+                self.plain[i], self.most[i] = bare(self.plain[i]), 0
+            codes = characters(self.plain[i])
+            hashes = runs_hash(codes, run or len(codes))
+            starts.setdefault(run or len(codes), []).append((hashes, np.full(len(hashes), i), np.arange(len(hashes))))
+        self.runs = {}
+        for run, found in starts.items():
+            hashes, item, offset = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            seen = np.zeros(1 << 22, bool)
+            seen[(hashes >> np.uint64(42)).astype(np.int64)] = True
+            self.runs[run] = hashes[order], item[order], offset[order], seen
+        self.size = np.array([len(t) for t in self.plain])
+        self.pieces = -(-self.size // PIECE)
+        self.first = np.cumsum(self.pieces) - self.pieces
+        # For each piece and code the places where the piece has it, as bits.
+        self.where = np.zeros(int(self.pieces.sum()) * CODES, np.uint64)
+        for first, text in zip(self.first.tolist(), self.plain, strict=True):
+            at = np.arange(len(text))
+            np.bitwise_or.at(self.where, (first + at // PIECE) * CODES + characters(text) % CODES, np.uint64(1) << (at % PIECE).astype(np.uint64))
+
+    def possible(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether each item may stand within 32 characters after start with few enough edits: the fewest edits of its pieces, each for itself, are no more."""
+        edits = np.zeros(len(item), np.int64)
+        for piece in range(int(self.pieces[item].max(initial=0))):
+            open_ = np.flatnonzero((self.pieces[item] > piece) & (edits <= self.most[item]))
+            open_ = open_[np.argsort(self.most[item[open_]], kind="stable")]
+            for part in (open_[i : i + (1 << 13)] for i in range(0, len(open_), 1 << 13)):
+                which, slack = item[part], int(self.most[item[part[-1]]])
+                size = np.minimum(self.size[which] - piece * PIECE, PIECE)
+                table, last = (self.first[which] + piece) * CODES, (size - 1).astype(np.uint64)
+                at = start[part] + piece * PIECE - slack
+                up, down = np.full(len(part), np.iinfo(np.uint64).max, np.uint64), np.zeros(len(part), np.uint64)
+                now, least = size.copy(), size.copy()
+                for step in range(PIECE + 2 * slack + 32):
+                    same = self.where[table + codes.take(at + step, mode="clip")]
+                    across = (((same & up) + up) ^ up) | same
+                    same |= down
+                    rise, fall = down | ~(across | up), up & across
+                    now += (rise >> last & np.uint64(1)).view(np.int64)
+                    now -= (fall >> last & np.uint64(1)).view(np.int64)
+                    rise <<= np.uint64(1)
+                    fall <<= np.uint64(1)
+                    up, down = fall | ~(same | rise), rise & same
+                    np.minimum(least, now, out=least)
+                edits[part] += least
+        return edits <= self.most[item]
+
+    def places(self, text: str, codes: np.ndarray) -> set[tuple[int, int]]:
+        """Items and the places in text, in steps of 32 characters, where they may start."""
+        out: set[tuple[int, int]] = set()
+        small = (codes % CODES).astype(np.int64)
+        for run, (known, items, offsets, seen) in self.runs.items():
+            hashes = runs_hash(codes, run)
+            maybe = np.flatnonzero(seen[(hashes >> np.uint64(42)).astype(np.int64)])
+            first, end = (np.searchsorted(known, hashes[maybe], side) for side in ("left", "right"))
+            met = np.cumsum(end - first)
+            # Some million meetings at a time, however common the runs are.
+            for part in np.split(np.arange(len(maybe)), np.flatnonzero(np.diff(met >> 20)) + 1):
+                n = (end - first)[part]
+                k = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                item, start = items[k], np.repeat(maybe[part], n) - offsets[k]
+                for i, a in zip(item[self.short[item]].tolist(), start[self.short[item]].tolist(), strict=True):
+                    b = a + run
+                    if not (a and spaced(text[a - 1]) and spaced(text[a]) or b < len(text) and spaced(text[b - 1]) and spaced(text[b])):
+                        out.add((i, a >> 5))
+                item, start = item[~self.short[item]], start[~self.short[item]]
+                # Starts within 32 characters of each other are one alignment; the first may lie before the text.
+                both = np.unique(item << 40 | (start >> 5) + (1 << 30))
+                item, start = both >> 40, (both & ((1 << 40) - 1)) - (1 << 30)
+                good = self.possible(small, item, start << 5)
+                out.update(zip(item[good].tolist(), start[good].tolist(), strict=True))
+        return out
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """The items in each text, with their fewest edits."""
-        data = as_bytes(texts)
-        words = words_of(data, BYTE_VALUES, PUNCTUATION)
-        tried: set[tuple[int, int, int]] = set()
-        for start, hashes in walks(words, self.settings):
-            maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(40)).astype(np.int64)])
-            first, end = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
-            for at, a, b in zip(start[maybe].tolist(), first.tolist(), end.tolist(), strict=True):
-                for k in range(a, b):
-                    # Starts within 32 bytes of each other are one alignment.
-                    tried.add((int(words.text[at]), int(self.item[k]), int(words.start[at] - self.offset[k]) >> 5))
-        found: list[dict[int, int]] = [{} for _ in texts]
-        for text, item, start in sorted(tried):
-            slack = int(self.bytes[item] * (1 - self.settings.similarity)) + 32
-            a = max(int(data.bounds[text]), (start << 5) - slack)
-            b = min(int(data.bounds[text + 1]), (start << 5) + int(self.bytes[item]) + slack + 32)
-            most = int(len(self.plain[item]) * (1 - self.settings.similarity) + 1e-9)
-            if found[text].get(item, most + 1) and (edits := fewest_edits(self.plain[item], plain(data.data[a:b].tobytes().decode(errors="ignore")))) <= most:
-                found[text][item] = min(edits, found[text].get(item, edits))
+        lines = [plain(t or "") for t in texts.to_pylist()]
+        whole = "\n".join(lines)
+        bounds = np.cumsum([0, *(len(t) + 1 for t in lines)])
+        found: list[dict[int, int]] = [{} for _ in lines]
+        for item, start in sorted(self.places(whole, characters(whole))):
+            size, most = len(self.plain[item]), int(self.most[item])
+            a, b = max(0, (start << 5) - most), (start << 5) + 32 + size + most
+            # The item may lie in any text that the place touches.
+            for text in range(int(np.searchsorted(bounds, a, "right")) - 1, min(len(lines), int(np.searchsorted(bounds, b)))):
+                if found[text].get(item, most + 1):
+                    edits = fewest_edits(self.plain[item], whole[max(a, int(bounds[text])) : min(b, int(bounds[text + 1]) - 1)])
+                    if edits <= most:
+                        found[text][item] = min(edits, found[text].get(item, edits))
         return [[{"item_id": self.names[i], "edits": e, "similarity": 1 - e / len(self.plain[i])} for i, e in x.items()] for x in found]
 
 
@@ -136,9 +214,9 @@ def item_groups(benchmark: DataFrame, item: str, text: str, settings: Settings)
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", settings: Settings = Settings()) -> DataFrame:
     """One row for each text and benchmark item that it holds: key, item_id (as text), edits, similarity.
 
-    Letter case, punctuation in the search, and the width of white space do not matter. Null and empty texts
-    hold nothing; items too short for a walk (under
-    least_words + 1 words) are common phrases and are not searched; repeated rows give repeated results.
+    Letter case and the width of white space do not matter. Items of few characters, in which edits may leave
+    no run whole, are found where they stand word for word, without the punctuation around them. Null and
+    empty texts hold nothing; repeated rows give repeated results.
     """
     out = docs.select(key, F.lit(None).cast("string").alias("item_id"), F.lit(0).alias("edits"), F.lit(0.0).alias("similarity")).limit(0)
     for items in item_groups(benchmark, item, "text", settings):
