@@ -6,6 +6,10 @@ exhaustively. In a large node, sets are compared in random blocks: those that ne
 of their block follow it and leave, and the others branch again, so a crowd of copies shrinks and a
 crowd of strangers splits. Sets that look alike within a block are sent to one place together, as a
 parcel, and compared in full there, so the rows moved grow with the sets and not with their pairs.
+
+A set that followed another may have further partners in the crowd. The sets of large nodes are therefore
+joined once more by their rarest shingles, of which two similar sets always share one; only sets not yet in
+one group are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from linkrank.llm.batches import BASE, annotated, as_bytes, scrambled, shingled,
 from linkrank.llm.components import components
 
 TOKENS = 64
+#: Places in which shingles are counted to tell rare ones; more shingles than places only blur the order.
+SLOTS = 1 << 20
 MULTIPLIERS = scrambled(np.arange(1000, 1000 + TOKENS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -30,7 +36,7 @@ class Settings(NamedTuple):
     """percent: of the union that two sets must share to be linked.
 
     trees: 32 at most. Sets that share 85% meet in the first nodes of a tree with chance 0.72, so ten trees
-    miss 3 such pairs in a million. leaf: sets in a small node. maybe: share of equal tokens from which
+    miss 3 such pairs in a million; sets that follow another are joined exactly. leaf: sets in a small node. maybe: share of equal tokens from which
     two sets are compared in full, over five standard deviations below the threshold. follow: the share from
     which a set of a large node follows another. at_once: shingles compared together in a task.
     """
@@ -118,7 +124,7 @@ def parcels(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
 
 
 def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """For each block of a node: the sets that look alike, as rows (parcel, null, set_id); of large nodes also the leaders (null, node, set_id), which branch again.
+    """For each block of a node: the sets that look alike, as rows (parcel, null, set_id); of large nodes also the leaders (null, node, set_id), which branch again, and the sets that follow them (null, null, set_id).
 
     A parcel is named by its members, so that one found in several trees is confirmed once.
     """
@@ -140,17 +146,17 @@ def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
                     for column, value in zip(out, ([name] * len(found), [None] * len(found), found.tolist()), strict=True):
                         column.extend(value)
             if not whole:
-                again = ids[leaders_of(alike, settings.follow * TOKENS)].tolist()
-                for column, value in zip(out, ([None] * len(again), [node] * len(again), again), strict=True):
+                leaders = set(leaders_of(alike, settings.follow * TOKENS))
+                for column, value in zip(out, ([None] * len(ids), [node if i in leaders else None for i in range(len(ids))], ids.tolist()), strict=True):
                     column.extend(value)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["parcel", "node", "set_id"])
 
 
-def candidates(sets: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct rows (parcel, set_id): the given sets (set_id, n_shingles, tokens) that share a node and look alike."""
+def candidates(sets: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows (parcel, set_id): the given sets (set_id, n_shingles, tokens) that share a node and look alike; and (set_id, followed) for the sets of large nodes."""
     # Two tokens open each tree, so that its first nodes are small at any number of sets.
     trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(settings.trees - 1)), lambda t: F.xxhash64(t, F.substring(F.col("tokens"), 4 * t + 1, F.lit(4)))))
-    rows, found, depth = sets.select(trees.alias("node"), "set_id", "n_shingles", "tokens"), [], 0
+    rows, found, crowded, depth = sets.select(trees.alias("node"), "set_id", "n_shingles", "tokens"), [], [], 0
     while True:
         sizes = rows.groupBy("node").count().where("count > 1")
         whole = F.col("count") <= settings.leaf
@@ -159,9 +165,10 @@ def candidates(sets: DataFrame, settings: Settings) -> DataFrame:
         dealt = rows.join(sizes, "node").groupBy("node", block.alias("block"), whole.alias("whole")).agg(F.collect_list(F.struct("set_id", "n_shingles", "tokens")).alias("members"))
         out = written(dealt.select("node", "whole", "members").mapInArrow(lambda batches: compare(batches, settings), "parcel long, node long, set_id long"))
         found.append(out.where("parcel IS NOT NULL").select("parcel", "set_id"))
-        again = out.where("parcel IS NULL").select("node", "set_id")
+        crowded.append(out.where("parcel IS NULL").select("set_id", F.col("node").isNull().alias("followed")))
+        again = out.where("node IS NOT NULL").select("node", "set_id")
         if again.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
+            return reduce(DataFrame.unionByName, found).distinct(), reduce(DataFrame.unionByName, crowded).groupBy("set_id").agg(F.max("followed").alias("followed"))
         depth += 1
         place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(TOKENS)).cast("int")
         rows = again.join(sets, "set_id").select(F.xxhash64("node", F.substring(F.col("tokens"), 2 * place + 1, F.lit(2))).alias("node"), "set_id", "n_shingles", "tokens")
@@ -208,6 +215,50 @@ def confirmed(parcels: DataFrame, texts: DataFrame, settings: Settings) -> DataF
     return parcels.join(texts, "set_id").select("parcel", "set_id", "text").repartition("parcel").sortWithinPartitions("parcel").mapInArrow(check, "a long, b long")
 
 
+def rarest_shared(crowd: DataFrame, settings: Settings) -> DataFrame:
+    """Distinct rows (parcel, set_id) that bring together every two similar sets of crowd (set_id, component, text) with different components.
+
+    In any order of all shingles, two similar sets share one among the first of each. The order is by rarity, as
+    counted in SLOTS places, so that what a whole crowd has in common comes last.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for part in slices(batches, "text"):
+            for found in shingle_sets(part["text"], settings.words):
+                np.add.at(total, (found % np.uint64(SLOTS)).astype(np.int64), 1)
+        at = np.flatnonzero(total)
+        for i in range(0, len(at), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(at[i : i + (1 << 16)]), pa.array(total[at[i : i + (1 << 16)]])], names=["slot", "n"])
+
+    common = np.ones(SLOTS, np.int32)
+    for slot, n in crowd.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
+        common[slot] = min(n, np.iinfo(np.int32).max)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        percent = settings.percent
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part["text"], settings.words)
+            rare = [s[np.lexsort((s, common[(s % np.uint64(SLOTS)).astype(np.int64)]))][: len(s) + 1 + -percent * len(s) // 100] for s in sets]
+            # The smaller of two similar sets shares one of fewer; a group without such a set holds no pair.
+            lead = [np.arange(len(x)) <= len(s) + -2 * percent * len(s) // (100 + percent) for x, s in zip(rare, sets, strict=True)]
+            which = np.repeat(np.arange(len(sets)), [len(x) for x in rare])
+            size = np.array([len(s) for s in sets])[which]
+            columns = [np.concatenate(rare).view(np.int64), part["set_id"].to_numpy()[which], part["component"].to_numpy()[which], size, np.concatenate(lead)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["shingle", "set_id", "component", "size", "lead"])
+
+    rows = written(crowd.mapInArrow(first, "shingle long, set_id long, component long, size long, lead boolean"))
+    # Named by its members, so that a group that shares many shingles is compared once.
+    groups = rows.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_id")).alias("name"), F.count("*").alias("n"), F.sum("size").alias("total"), F.max("lead").alias("lead"), F.min("component").alias("low"), F.max("component").alias("high"))
+    chunks = F.ceil(F.greatest(F.col("n") / settings.leaf, 2 * F.col("total") / settings.at_once)).cast("int")
+    groups = written(groups.where("lead AND low < high").select("shingle", "name", F.when((F.col("n") <= settings.leaf) & (F.col("total") <= settings.at_once), 1).otherwise(chunks).alias("chunks")))
+    mine = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("chunks"))
+    members = rows.join(groups, "shingle").select("name", "set_id", "chunks", mine.alias("mine")).distinct()
+    # Every two chunks of a large group are a parcel.
+    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    return members.withColumn("other", other).select(F.xxhash64("name", F.least("mine", "other"), F.greatest("mine", "other")).alias("parcel"), "set_id")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others: (key, n_shingles, component_id, kept).
 
@@ -218,10 +269,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     """
     rows = written(embedded(docs, key, text, settings.words))
     sets = written(rows.where("tokens IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("lowest"), F.min_by("text_hash", F.struct(F.col("key").isNull(), "key", "text_hash")).alias("text_hash"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
-    alike = written(candidates(sets.select("set_id", "n_shingles", "tokens"), settings))
-    needed = sets.join(alike.select("set_id").distinct(), "set_id").select("set_id", "text_hash")
+    alike, crowd = candidates(sets.select("set_id", "n_shingles", "tokens"), settings)
+    alike, crowd = written(alike), written(crowd)
+    needed = sets.join(alike.select("set_id").unionByName(crowd.select("set_id")).distinct(), "set_id").select("set_id", "text_hash")
     texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(needed, "text_hash").groupBy("set_id").agg(F.first("text").alias("text"))
     groups = components(confirmed(alike, texts, settings)).withColumnRenamed("id", "set_id")
+    if not crowd.where("followed").isEmpty():
+        crowd = written(crowd.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component")).join(texts, "set_id"))
+        more = confirmed(rarest_shared(crowd.repartition("set_id"), settings), crowd.select("set_id", "text"), settings)
+        groups = components(groups.select(F.col("set_id").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("id", "set_id")
     named = sets.join(groups, "set_id", "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("lowest").alias("smallest"))
     named = named.join(smallest, "component").select("set_id", "smallest", F.lit(True).alias("grouped"))
