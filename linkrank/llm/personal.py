@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from linkrank.llm.batches import annotated, unwrapped, wrapped, written
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
-NUMBER = re.compile(r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{4}(?:[ -]?\d{4}){3})|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,14}))(?![\w-]|\.\d)")
+NUMBER = re.compile(r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{4}(?:[ -]?\d{4}){3})|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,14}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\(?[1-9]\d{1,4}|\(?0[1-9]\d{1,4})(?:\) ?|[ ./-]| / )\d{2,8}(?:[ -]\d{2,5}){0,3}|0[1-9]\d{8,10}))(?![\w-]|\.\d)")
 #: Forms of address, by the gender that they tell.
 TITLES = {"Mr": "m", "Mr.": "m", "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
 NAME = re.compile(r"\b(" + "|".join(re.escape(t) for t in sorted(TITLES, key=len, reverse=True)) + r") ([^\W\d_]+)(?: ([^\W\d_]+))?")
+WORD = re.compile(r"[^\W\d_]+")
 #: Given names by script and gender.
 GIVEN = {
     "latin": {"m": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul Robert Simon Thomas Victor".split(), "f": "Anna Bella Clara Diana Emma Flora Greta Helena Ida Julia Laura Maria Nina Olga Paula Rosa Sara Teresa Vera Zoe".split()},
@@ -44,12 +45,16 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
     found = []
     if "@" in text:
         found += [("email", *m.span(), m[0].lower()) for m in EMAIL.finditer(text)]
-    found += [(m.lastgroup, *m.span(), m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])) for m in NUMBER.finditer(text) if m.lastgroup != "ip" or max(map(int, m[0].split("."))) < 256]
+    found += [(m.lastgroup, *m.span(), m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])) for m in NUMBER.finditer(text) if (max(map(int, m[0].split("."))) < 256 if m.lastgroup == "ip" else sum(map(str.isdigit, m[0])) > 6)]
+    known: dict[str, str] = {}
     if not TITLES.keys().isdisjoint(text.split()):
         for m in NAME.finditer(text):
             names = [(a, b, text[a:b]) for a, b in (m.span(2), m.span(3)) if a >= 0 and text[a].isupper()]
             if names and names[0][0] == m.start(2):
                 found += [("family" if i == len(names) - 1 else f"given {TITLES[m[1]]}", a, b, name.capitalize()) for i, (a, b, name) in enumerate(names)]
+                known |= {name.capitalize(): kind for kind, _, _, name in found[-len(names) :] if name not in known}
+        # The same names without a form of address, wherever they stand.
+        found += [(known[m[0].capitalize()], *m.span(), m[0].capitalize()) for m in WORD.finditer(text) if m[0][0].isupper() and m[0].capitalize() in known] if known else []
     out, at = [], 0
     for x in sorted(found, key=lambda x: (x[1], -x[2])):
         if x[1] >= at:
@@ -118,7 +123,8 @@ def collision_free(found: DataFrame, key: bytes) -> DataFrame:
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """The same rows with personal data in the text replaced, and n_entities added (in place of a column of that name).
 
-    Covers email addresses, telephone and card numbers, IP addresses, and names after a form of address.
+    Covers email addresses, telephone and card numbers, IP addresses, and names after a form of address
+    with their other mentions in the same text.
     Equal entities get equal surrogates and different ones different surrogates, across all rows. Texts
     without entities, null and empty ones stay as they are.
     """
