@@ -1,11 +1,9 @@
-"""Removal of long repeated byte strings, by merging the suffix orders of shards.
+"""Removal of long repeated byte strings, by hashes of phrases.
 
 Texts are parsed at anchors that depend on nearby bytes alone, so equal strings are cut alike wherever
-they stand. That makes a text a short sequence of phrases, and a suffix one that starts at an anchor.
-Each partition is a shard with its own suffixes. The merge refines blocks of suffixes that are equal so
-far, by one more phrase in each step: a block's size is summed over the shards, blocks of one suffix are
-settled and leave, and no suffix is sorted again. Suffixes that share enough phrases form a repeated
-interval; only there are strings of the full length compared, by hash.
+they stand. That makes a text a short sequence of phrases. Places are grouped by the hash of the phrase
+that starts there, and those that are not alone once more by the next phrase; no suffix is sorted. Only
+places that share both phrases are compared by strings of the full length, by hash.
 """
 
 from __future__ import annotations
