@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import contamination, language, likelihood, near_duplicates, packing, personal, quality, repeats, secrets, toxicity
+from linkrank.llm import contamination, filter_audit, language, likelihood, near_duplicates, packing, personal, quality, repeats, secrets, toxicity
 from linkrank.llm.batches import fold
 
 #: Mean log-likelihood ratio from which a text is kept.
@@ -80,3 +80,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the bytes of 400-byte strings that also start elsewhere in the corpus."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of every order they may run in."""
+    return filter_audit.audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
