@@ -41,6 +41,8 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[32, *range(9, 14)]] = True
 #: All ASCII but letters and digits: for words without their punctuation.
 PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+#: Bits of the map that thins out rows before a join; its size does not depend on the input.
+MAP_BITS = 1 << 24
 POWERS = {BASE: np.ones(1, np.uint64), pow(BASE, -1, 1 << 64): np.ones(1, np.uint64)}
 
 
@@ -189,3 +191,28 @@ def written(rows: DataFrame) -> DataFrame:
     """Rows computed once and kept in the session's shared checkpoint folder."""
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def thinned(docs: DataFrame, rows: DataFrame, key: str = "row", once: bool = False) -> DataFrame:
+    """Rows of docs that may share their key (long) with one of rows: all that do, and few others, chosen without a shuffle.
+
+    once: leave out rows whose key the same task has seen before.
+    """
+    place = F.pmod(F.col(key), F.lit(MAP_BITS)) + 1
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for bucket, part in rows.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
+        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for b in batches:
+            keys = b[key].to_numpy()
+            at = keys & (MAP_BITS - 1)
+            use = (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+            if once:
+                for i in np.flatnonzero(use).tolist():
+                    use[i] = keys[i] not in seen
+                    seen.add(keys[i])
+            yield b.filter(pa.array(use))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -4,8 +4,8 @@ Each distinct shingle set is embedded as a short list of minwise tokens. In each
 trees the sets branch by one such token at a time. Nodes that have become small are compared
 exhaustively. In a large node, sets are compared in random blocks: those that nearly equal another set
 of their block follow it and leave, and the others branch again, so a crowd of copies shrinks and a
-crowd of strangers splits. Sets that look alike within a block are sent to one place together, as a
-parcel, and compared in full there, so the rows moved grow with the sets and not with their pairs.
+crowd of strangers splits. Sets that look alike within a block are joined by as few pairs as possible, and
+compared in full later, each text once, so the rows moved grow with the sets and not with their pairs.
 
 A set that followed another may have further partners in the crowd. The sets of large nodes are therefore
 joined once more by their rarest shingles, of which two similar sets always share one; only sets not yet in
@@ -23,22 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import BASE, annotated, as_bytes, scrambled, shingled, slices, words_of, written
-from linkrank.llm.components import components
-
-TOKENS = 64
-#: Places in which shingles are counted to tell rare ones; more shingles than places only blur the order.
-SLOTS = 1 << 20
-MULTIPLIERS = scrambled(np.arange(1000, 1000 + TOKENS, dtype=np.uint64)) | np.uint64(1)
+from linkrank.llm.batches import scrambled, written
+from linkrank.llm.shingles import TOKENS, embedded, first_linked, linked_groups, with_groups
 
 
 class Settings(NamedTuple):
     """percent: of the union that two sets must share to be linked.
 
     trees: 32 at most. Sets that share 85% meet in the first nodes of a tree with chance 0.72, so ten trees
-    miss 3 such pairs in a million; sets that follow another are joined exactly. leaf: sets in a small node. maybe: share of equal tokens from which
-    two sets are compared in full, over five standard deviations below the threshold. follow: the share from
-    which a set of a large node follows another. at_once: shingles compared together in a task.
+    miss 3 such pairs in a million; sets that follow another are joined exactly. leaf: sets in a small node.
+    maybe: share of equal tokens from which two sets are compared in full, over five standard deviations below
+    the threshold. follow: the share from which a set of a large node follows another. at_once: shingles
+    compared together in a task.
     """
 
     words: int = 5
@@ -50,56 +46,6 @@ class Settings(NamedTuple):
     at_once: int = 1 << 21
 
 
-def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text; a text of fewer than n words is one shingle, one without words has none."""
-    words = words_of(as_bytes(texts))
-    runs, at = shingled(words, n)
-    bounds = np.searchsorted(words.text[at], np.arange(len(texts) + 1))
-    first = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    out = [np.unique(runs[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-    for i in np.flatnonzero((np.diff(bounds) == 0) & (np.diff(first) > 0)).tolist():
-        whole = np.uint64(first[i + 1] - first[i])
-        for h in words.hash[first[i] : first[i + 1]]:
-            whole = scrambled(np.array([whole]) * np.uint64(BASE) + h)[0]
-        out[i] = np.array([whole])
-    return out
-
-
-def minwise(shingles: np.ndarray) -> bytes | None:
-    """The minwise tokens of a set, 16 bits each; equal at one place as often as two sets are similar."""
-    if not len(shingles):
-        return None
-    low = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 1024):
-        np.minimum(low, (shingles[i : i + 1024, None] * MULTIPLIERS).min(axis=0), out=low)
-    return (scrambled(low) >> np.uint64(48)).astype(np.uint16).tobytes()
-
-
-def embedded(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
-    """For every row its key, a hash of its text, the size and hash of its shingle set, and the minwise tokens."""
-
-    def compute(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, n)
-        sums = np.array([s.sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
-        return [[len(s) for s in sets], scrambled(sums).view(np.int64), [minwise(s) for s in sets]]
-
-    return annotated(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")), "text", "n_shingles long, set_id long, tokens binary", compute, ["key", "text_hash"])
-
-
-def first_linked(linked: np.ndarray) -> np.ndarray:
-    """For each index of a symmetric matrix the first index that it reaches, itself included."""
-    first = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        if first[i] >= 0:
-            continue
-        first[i], ahead = i, [i]
-        while ahead:
-            new = np.flatnonzero(linked[ahead.pop()] & (first < 0))
-            first[new] = i
-            ahead.extend(new.tolist())
-    return first
-
-
 def leaders_of(alike: np.ndarray, follow: float) -> list[int]:
     """The sets left when each that nearly equals an earlier leader follows it."""
     leaders: list[int] = []
@@ -109,25 +55,8 @@ def leaders_of(alike: np.ndarray, follow: float) -> list[int]:
     return leaders
 
 
-def parcels(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
-    """Groups of indices that hold each pair at least once, and limit shingles at most or two sets."""
-    chunks, total = [[]], 0
-    for i, size in enumerate(sizes.tolist()):
-        if total and total + size > limit // 2:
-            chunks.append([])
-            total = 0
-        chunks[-1].append(i)
-        total += size
-    if len(chunks) == 1:
-        return [np.array(chunks[0])]
-    return [np.array(x + y) for i, x in enumerate(chunks) for y in chunks[:i]]
-
-
 def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """For each block of a node: the sets that look alike, as rows (parcel, null, set_id); of large nodes also the leaders (null, node, set_id), which branch again, and the sets that follow them (null, null, set_id).
-
-    A parcel is named by its members, so that one found in several trees is confirmed once.
-    """
+    """For each block of a node: pairs (first, null, set_id) that join the sets which look alike; of large nodes also the leaders (null, node, set_id), which branch again, and the sets that follow them (null, null, set_id)."""
     for batch in batches:
         out: list[list] = [[], [], []]
         for node, members, whole in zip(batch["node"].to_pylist(), batch["members"], batch["whole"].to_pylist(), strict=True):
@@ -135,128 +64,39 @@ def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[p
             # Another order in each node, so that a set has other leaders in other trees.
             order = np.argsort(scrambled(ids.view(np.uint64) ^ np.uint64(node % (1 << 64))))
             tokens = np.frombuffer(b"".join(members.values.field("tokens").to_pylist()), np.uint16).reshape(len(ids), TOKENS)[order]
-            ids, sizes = ids[order], members.values.field("n_shingles").to_numpy()[order]
+            ids = ids[order]
             alike = (tokens[:, None] == tokens[None]).sum(axis=2)
             first = first_linked(alike >= settings.maybe * TOKENS)
-            for i in np.flatnonzero(np.bincount(first) > 1).tolist():
-                group = np.flatnonzero(first == i)
-                for parcel in parcels(sizes[group], settings.at_once):
-                    found = ids[group[parcel]]
-                    name = int(scrambled(scrambled(found.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
-                    for column, value in zip(out, ([name] * len(found), [None] * len(found), found.tolist()), strict=True):
-                        column.extend(value)
+            near = np.flatnonzero(first != np.arange(len(ids)))
+            for column, value in zip(out, (ids[first[near]].tolist(), [None] * len(near), ids[near].tolist()), strict=True):
+                column.extend(value)
             if not whole:
                 leaders = set(leaders_of(alike, settings.follow * TOKENS))
                 for column, value in zip(out, ([None] * len(ids), [node if i in leaders else None for i in range(len(ids))], ids.tolist()), strict=True):
                     column.extend(value)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["parcel", "node", "set_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["first", "node", "set_id"])
 
 
 def candidates(sets: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows (parcel, set_id): the given sets (set_id, n_shingles, tokens) that share a node and look alike; and (set_id, followed) for the sets of large nodes."""
+    """Pairs (a, b) that join the given sets (set_id, tokens) which share a node and look alike; and (set_id, followed) for the sets of large nodes."""
     # Two tokens open each tree, so that its first nodes are small at any number of sets.
     trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(settings.trees - 1)), lambda t: F.xxhash64(t, F.substring(F.col("tokens"), 4 * t + 1, F.lit(4)))))
-    rows, found, crowded, depth = sets.select(trees.alias("node"), "set_id", "n_shingles", "tokens"), [], [], 0
+    rows, found, crowded, depth = sets.select(trees.alias("node"), "set_id", "tokens"), [], [], 0
     while True:
         sizes = rows.groupBy("node").count().where("count > 1")
         whole = F.col("count") <= settings.leaf
         blocks = F.ceil(F.col("count") / settings.leaf)
         block = F.when(whole, F.lit(0)).otherwise(F.pmod(F.xxhash64("set_id", "node"), blocks))
-        dealt = rows.join(sizes, "node").groupBy("node", block.alias("block"), whole.alias("whole")).agg(F.collect_list(F.struct("set_id", "n_shingles", "tokens")).alias("members"))
-        out = written(dealt.select("node", "whole", "members").mapInArrow(lambda batches: compare(batches, settings), "parcel long, node long, set_id long"))
-        found.append(out.where("parcel IS NOT NULL").select("parcel", "set_id"))
-        crowded.append(out.where("parcel IS NULL").select("set_id", F.col("node").isNull().alias("followed")))
+        dealt = rows.join(sizes, "node").groupBy("node", block.alias("block"), whole.alias("whole")).agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
+        out = written(dealt.select("node", "whole", "members").mapInArrow(lambda batches: compare(batches, settings), "first long, node long, set_id long"))
+        found.append(out.where("first IS NOT NULL").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
+        crowded.append(out.where("first IS NULL").select("set_id", F.col("node").isNull().alias("followed")))
         again = out.where("node IS NOT NULL").select("node", "set_id")
         if again.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct(), reduce(DataFrame.unionByName, crowded).groupBy("set_id").agg(F.max("followed").alias("followed"))
         depth += 1
         place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(TOKENS)).cast("int")
-        rows = again.join(sets, "set_id").select(F.xxhash64("node", F.substring(F.col("tokens"), 2 * place + 1, F.lit(2))).alias("node"), "set_id", "n_shingles", "tokens")
-
-
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets share, counted for some millions of matrix cells at a time."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    width, out = max(1, (1 << 22) // len(sets)), np.zeros((len(sets), len(sets)))
-    for start in range(0, int(column[-1]) + 1, width):
-        a, b = np.searchsorted(column, [start, start + width])
-        held = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
-        held[owner[a:b], column[a:b] - start] = 1
-        out += held @ held.T
-    return out
-
-
-def confirmed(parcels: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Links (a, b) that join the sets of each parcel which are similar in full, directly or through others of it; texts has one text for each set_id."""
-
-    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        shared = shared_shingles(sets)
-        sizes = np.array([len(s) for s in sets])
-        first = first_linked(100 * shared >= settings.percent * (sizes[:, None] + sizes - shared))
-        at, ids = np.flatnonzero(first != np.arange(len(ids))), np.array(ids)
-        return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[first[at]])], names=["a", "b"])
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcel, ids, sets = None, [], []
-        for part in slices(batches, "text", 1 << 20):
-            for name, key, found in zip(part["parcel"].to_pylist(), part["set_id"].to_pylist(), shingle_sets(part["text"], settings.words), strict=True):
-                if name != parcel and ids:
-                    yield links(ids, sets)
-                    ids, sets = [], []
-                parcel = name
-                ids.append(key)
-                sets.append(found)
-        if ids:
-            yield links(ids, sets)
-
-    return parcels.join(texts, "set_id").select("parcel", "set_id", "text").repartition("parcel").sortWithinPartitions("parcel").mapInArrow(check, "a long, b long")
-
-
-def rarest_shared(crowd: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct rows (parcel, set_id) that bring together every two similar sets of crowd (set_id, component, text) with different components.
-
-    In any order of all shingles, two similar sets share one among the first of each. The order is by rarity, as
-    counted in SLOTS places, so that what a whole crowd has in common comes last.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for part in slices(batches, "text"):
-            for found in shingle_sets(part["text"], settings.words):
-                np.add.at(total, (found % np.uint64(SLOTS)).astype(np.int64), 1)
-        at = np.flatnonzero(total)
-        for i in range(0, len(at), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(at[i : i + (1 << 16)]), pa.array(total[at[i : i + (1 << 16)]])], names=["slot", "n"])
-
-    common = np.ones(SLOTS, np.int32)
-    for slot, n in crowd.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
-        common[slot] = min(n, np.iinfo(np.int32).max)
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        percent = settings.percent
-        for part in slices(batches, "text"):
-            sets = shingle_sets(part["text"], settings.words)
-            rare = [s[np.lexsort((s, common[(s % np.uint64(SLOTS)).astype(np.int64)]))][: len(s) + 1 + -percent * len(s) // 100] for s in sets]
-            # The smaller of two similar sets shares one of fewer; a group without such a set holds no pair.
-            lead = [np.arange(len(x)) <= len(s) + -2 * percent * len(s) // (100 + percent) for x, s in zip(rare, sets, strict=True)]
-            which = np.repeat(np.arange(len(sets)), [len(x) for x in rare])
-            size = np.array([len(s) for s in sets])[which]
-            columns = [np.concatenate(rare).view(np.int64), part["set_id"].to_numpy()[which], part["component"].to_numpy()[which], size, np.concatenate(lead)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["shingle", "set_id", "component", "size", "lead"])
-
-    rows = written(crowd.mapInArrow(first, "shingle long, set_id long, component long, size long, lead boolean"))
-    # Named by its members, so that a group that shares many shingles is compared once.
-    groups = rows.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_id")).alias("name"), F.count("*").alias("n"), F.sum("size").alias("total"), F.max("lead").alias("lead"), F.min("component").alias("low"), F.max("component").alias("high"))
-    chunks = F.ceil(F.greatest(F.col("n") / settings.leaf, 2 * F.col("total") / settings.at_once)).cast("int")
-    groups = written(groups.where("lead AND low < high").select("shingle", "name", F.when((F.col("n") <= settings.leaf) & (F.col("total") <= settings.at_once), 1).otherwise(chunks).alias("chunks")))
-    mine = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("chunks"))
-    members = rows.join(groups, "shingle").select("name", "set_id", "chunks", mine.alias("mine")).distinct()
-    # Every two chunks of a large group are a parcel.
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    return members.withColumn("other", other).select(F.xxhash64("name", F.least("mine", "other"), F.greatest("mine", "other")).alias("parcel"), "set_id")
+        rows = again.join(sets, "set_id").select(F.xxhash64("node", F.substring(F.col("tokens"), 2 * place + 1, F.lit(2))).alias("node"), "set_id", "tokens")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:
@@ -269,18 +109,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     """
     rows = written(embedded(docs, key, text, settings.words))
     sets = written(rows.where("tokens IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("lowest"), F.min_by("text_hash", F.struct(F.col("key").isNull(), "key", "text_hash")).alias("text_hash"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
-    alike, crowd = candidates(sets.select("set_id", "n_shingles", "tokens"), settings)
-    alike, crowd = written(alike), written(crowd)
-    needed = sets.join(alike.select("set_id").unionByName(crowd.select("set_id")).distinct(), "set_id").select("set_id", "text_hash")
-    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(needed, "text_hash").groupBy("set_id").agg(F.first("text").alias("text"))
-    groups = components(confirmed(alike, texts, settings)).withColumnRenamed("id", "set_id")
-    if not crowd.where("followed").isEmpty():
-        crowd = written(crowd.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component")).join(texts, "set_id"))
-        more = confirmed(rarest_shared(crowd.repartition("set_id"), settings), crowd.select("set_id", "text"), settings)
-        groups = components(groups.select(F.col("set_id").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("id", "set_id")
-    named = sets.join(groups, "set_id", "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("lowest").alias("smallest"))
-    named = named.join(smallest, "component").select("set_id", "smallest", F.lit(True).alias("grouped"))
-    component = F.when(F.col("grouped"), F.col("smallest")).otherwise(F.col("key"))
-    judged = rows.withColumn("set_id", F.when(F.col("tokens").isNotNull(), F.col("set_id"))).join(named, "set_id", "left")
-    return judged.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("key")).alias("kept"))
+    near, crowd = candidates(sets.select("set_id", "tokens"), settings)
+    crowd = written(crowd)
+    if crowd.where("followed").isEmpty():
+        crowd = crowd.where("followed")
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).cast("string").alias("text"))
+    groups = linked_groups(texts, sets, near, crowd.select("set_id"), settings)
+    judged = with_groups(rows.withColumn("set_id", F.when(F.col("tokens").isNotNull(), F.col("set_id"))), sets, groups)
+    return judged.select(F.col("key").alias(key), "n_shingles", "component_id", F.col("component_id").eqNullSafe(F.col("key")).alias("kept"))

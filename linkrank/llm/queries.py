@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import contamination, filter_audit, language, likelihood, near_duplicates, packing, personal, quality, repeats, secrets, toxicity
+from linkrank.llm import contamination, filter_audit, language, likelihood, near_duplicates, packing, personal, quality, repeats, secrets, set_join, toxicity
 from linkrank.llm.batches import fold
 
 #: Mean log-likelihood ratio from which a text is kept.
@@ -85,3 +85,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each source, at every step of every order they may run in."""
     return filter_audit.audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return set_join.join_similar(table(spark, data_dir, "documents"))

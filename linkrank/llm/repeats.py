@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import CASED_VALUES, Bytes, as_bytes, prefix_sums, slices, spans_hash, written
+from linkrank.llm.batches import CASED_VALUES, Bytes, as_bytes, prefix_sums, slices, spans_hash, thinned, written
 
 #: Bytes that are hashed to choose anchors, and phrases in which all suffixes of an interval agree.
 GRAM, DEPTH = 16, 2
-#: Bits of the map that thins out rows before a join; its size does not depend on the input.
-MAP_BITS = 1 << 24
 
 
 class Suffixes(NamedTuple):
@@ -89,21 +87,6 @@ def merged_blocks(docs: DataFrame, length: int) -> DataFrame:
     return live
 
 
-def thinned(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of docs (row, text) that may be among rows (row): all that are, and few others, chosen without a shuffle."""
-    place = F.pmod(F.col("row"), F.lit(MAP_BITS)) + 1
-    bits = np.zeros(MAP_BITS // 8, np.uint8)
-    for bucket, part in rows.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            at = b["row"].to_numpy() & (MAP_BITS - 1)
-            yield b.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
-
-    return docs.mapInArrow(keep, docs.schema)
-
-
 def repeated_starts(docs: DataFrame, live: DataFrame, length: int, at_once: int) -> DataFrame:
     """(row, starts): runs (from, to) of the places in each text where a repeated string of the length starts.
 
