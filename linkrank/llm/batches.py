@@ -6,6 +6,7 @@ a-z. Its 64-bit hash depends on its bytes alone, so every task and every run agr
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -188,9 +189,14 @@ def fold(key: str | Column, folds: int) -> Column:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Rows computed once and kept in the session's shared checkpoint folder."""
-    checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
+    """Rows computed once and kept as a table in the session's shared checkpoint folder.
+
+    Read back as files, they have their true size. A checkpoint would keep the estimate of the plan behind it, and
+    a loop of joins multiplies such estimates until Spark is busy with nothing but their digits.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/tables/{uuid.uuid4()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def thinned(docs: DataFrame, rows: DataFrame, key: str = "row", once: bool = False) -> DataFrame:
