@@ -94,13 +94,14 @@ def signed(docs: DataFrame, key: str, text: str, settings: Settings) -> DataFram
 
 
 def shared_signatures(signs: DataFrame) -> DataFrame:
-    """(name, n, set_id): the sets (signature, set_id) with a common signature, n at least; of groups with the same members one stays."""
-    # Both halves of a hash are summed, since a set may be there twice, and neither sum can grow too large.
+    """(name, n, set_id): the sets (signature, set_id) with a common signature, n of them; of groups with the same members one stays."""
+    shared = signs.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    members = written(signs.join(shared.select("signature"), "signature").distinct())
+    # Both halves of a hash are summed, since neither sum can grow too large.
     hashed = F.xxhash64("set_id")
     name = F.xxhash64(F.sum(hashed.bitwiseAND(0x7FFFFFFF)), F.sum(F.shiftrightunsigned(hashed, 33)))
-    groups = signs.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"), name.alias("name")).where("low < high")
-    groups = written(groups.groupBy("name").agg(F.min_by(F.struct("signature", "n"), "signature").alias("one")).select("name", "one.*"))
-    return signs.join(groups, "signature").select("name", "n", "set_id").distinct()
+    groups = members.groupBy("signature").agg(F.count("*").alias("n"), name.alias("name")).groupBy("name").agg(F.min("signature").alias("signature"), F.max("n").alias("n"))
+    return members.join(written(groups), "signature").select("name", "n", "set_id")
 
 
 def compare(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:

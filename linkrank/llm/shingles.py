@@ -149,7 +149,9 @@ def rarest_shared(crowd: DataFrame, settings: Settings) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(at[i : i + (1 << 16)]), pa.array(total[at[i : i + (1 << 16)]])], names=["slot", "n"])
 
     common = np.ones(SLOTS, np.int32)
-    for slot, n in crowd.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
+    # Each task gives one row for each place it has met, so few texts are counted in few tasks.
+    together = crowd.select("text").coalesce(1 + crowd.count() // 10_000)
+    for slot, n in together.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toLocalIterator():
         common[slot] = min(n, np.iinfo(np.int32).max)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
