@@ -1,12 +1,12 @@
 """The driver-side loop of a ranking method: one Catalyst plan per iteration, one small result back.
 
 Each iteration is one Spark job. The edges stay persisted and hash-partitioned by source. The new
-state is written reliably (``checkpoint()`` into the session's checkpoint folder) while the largest
-change per graph is observed in the same job, then re-partitioned by node id for the next join, so
-the plan stays constant however many iterations run and a lost executor costs one iteration. With
-``cut_every > 1`` the states in between stay persisted instead, keeping their partitioning. With ``state_path`` every iteration is written
-as a Parquet step there, and a later call with the same path resumes after the last finished
-iteration.
+state is written as a table bucketed by node id, under the session's checkpoint folder, while the
+largest change per graph is observed in the same job. Read back, it still has its partitioning and its
+true size, so the next iteration shuffles nothing but partial sums, the plan and its size estimates
+stay constant however many iterations run, and a lost executor costs one iteration. A state is deleted
+once the next one is written. With ``state_path`` every state is kept there, and a later call with the
+same path resumes after the last finished iteration.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from __future__ import annotations
 import logging
 import os
 import time
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from linkrank.plans.layout import EdgeLayout, propagate
-from linkrank.session import checkpoint_dir
+from linkrank.session import checkpoint_dir, path_exists, remove_path
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,9 @@ def trace_frame(spark: SparkSession, rows: list, group: str | None, group_type=N
 
 def _load_progress(spark, state_path, group):
     """Return (finished iterations, trace rows, state) saved under ``state_path``, if any."""
-    try:
-        trace = spark.read.parquet(os.path.join(state_path, "trace")).collect()
-    except AnalysisException:
+    if not path_exists(spark, os.path.join(state_path, "trace")):
         return 0, [], None
+    trace = spark.read.parquet(os.path.join(state_path, "trace")).collect()
     if not trace:
         return 0, [], None
     done = max(r["iteration"] for r in trace) + 1
@@ -70,6 +69,43 @@ def _load_progress(spark, state_path, group):
     return done, rows, state
 
 
+class StoredState:
+    """A rank state in files, bucketed by node so that a join on the node finds it partitioned.
+
+    Buckets need a table name, which lasts until :meth:`forget`; the files stay readable without it.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, partitions: int, keys: list[str]):
+        self.spark, self.path, self.schema = rows.sparkSession, path, rows.schema
+        self.name = f"linkrank_state_{uuid.uuid4().hex}"
+        rows.write.mode("overwrite").option("path", path).option("compression", "uncompressed").bucketBy(partitions, *keys, "id").saveAsTable(self.name)
+
+    @property
+    def bucketed(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def forget(self, delete: bool) -> None:
+        """Drop the table name, and the files too if ``delete``."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if delete:
+            remove_path(self.spark, self.path)
+
+
+def updated(layout: EdgeLayout, state: DataFrame, frozen: Column) -> DataFrame:
+    """One update of ``state(group?, id, rank, base, w)``, with the change of each rank as ``delta``."""
+    keys = layout.keys
+    messages = state.where(F.col("w").isNotNull() & ~frozen).select(
+        *keys, F.col("id").alias("src"), (F.col("rank") * F.col("w")).alias("m"))
+    new_rank = F.when(frozen, F.col("rank")).otherwise(F.col("base") + F.coalesce(F.col("inflow"), F.lit(0.0)))
+    return state.join(propagate(layout, messages), [*keys, "id"], "left").select(
+        *keys, "id", new_rank.alias("rank"), "base", "w",
+        F.when(frozen, F.lit(None)).otherwise(F.abs(new_rank - F.col("rank"))).alias("delta"))
+
+
 def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | None,
             state_path: str | None = None, keep: tuple = (), measure: str = "max",
             cut_every: int = 1) -> RankRun:
@@ -83,12 +119,9 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
     (total absolute change). ``keep`` lists update counts whose ranks are returned in
     ``snapshots`` (the final ranks stand in for counts the run did not reach).
 
-    ``cut_every`` sets how often lineage is cut with a reliable checkpoint (followed by one N-row
-    re-partition of the state). In between, the state stays persisted and keeps its partitioning,
-    so no state moves; but each persisted state carries the previous one's plan, which makes plan
-    handling grow with the gap. Cutting every iteration (the default) keeps each iteration's plan
-    constant; a gap of a few iterations suits clusters where reliable writes cost more than the
-    state shuffle and the re-planning.
+    ``cut_every`` sets how often the state is written. In between it stays persisted; each persisted
+    state carries the previous one's plan, so writing every state (the default) suits all but clusters
+    where reliable writes are very slow.
     """
     spark = state.sparkSession
     group, keys, parts = layout.group, layout.keys, layout.partitions
@@ -104,7 +137,7 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
         state = state.select(*cols).repartition(parts, *keys, "id")
     else:
         state = state.select(*cols)
-    checkpoint_dir(spark)
+    folder = state_path or os.path.join(checkpoint_dir(spark), f"ranks-{uuid.uuid4().hex}")
 
     def gkey(row):
         return row[group] if group else None
@@ -122,30 +155,20 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             max_iter is not None and k >= max_iter)
     agg = {"max": F.max, "sum": F.sum}[measure]
     snapshots: dict = {}
-    cached = None
+    cached = stored = stored_at = None
     while not all_done and (max_iter is None or k < max_iter):
         started = time.monotonic()
         frozen = F.col(group).isin(sorted(done)) if (group and done) else F.lit(False)
-        messages = state.where(F.col("w").isNotNull() & ~frozen).select(
-            *keys, F.col("id").alias("src"), (F.col("rank") * F.col("w")).alias("m"))
-        inflow = propagate(layout, messages)
-        new_rank = F.when(frozen, F.col("rank")).otherwise(
-            F.col("base") + F.coalesce(F.col("inflow"), F.lit(0.0)))
-        new = state.join(inflow, [*keys, "id"], "left").select(
-            *keys, "id", new_rank.alias("rank"), "base", "w",
-            F.when(frozen, F.lit(None)).otherwise(F.abs(new_rank - F.col("rank"))).alias("delta"))
+        new = updated(layout, state, frozen)
         cut_now = bool(state_path) or (k + 1 - start) % cut_every == 0
         observed = None
         if cut_now and not group:
             # A single graph's error is observed while the state is written: one job per iteration.
             observed = Observation(f"error-{k}")
             new = new.observe(observed, agg("delta").alias("error"))
-        if state_path:
-            step_path = os.path.join(state_path, f"step={k + 1:06d}")
-            new.write.mode("overwrite").parquet(step_path)
-            cut = spark.read.parquet(step_path)
-        elif cut_now:
-            cut = new.checkpoint(eager=True)
+        if cut_now:
+            written = StoredState(new, os.path.join(folder, f"step={k + 1:06d}"), parts, keys)
+            cut = written.bucketed
         else:
             cut = new.persist()
         if observed is not None:
@@ -170,13 +193,20 @@ def iterate(layout: EdgeLayout, state: DataFrame, eps: float, max_iter: int | No
             fresh.write.mode("append").parquet(os.path.join(state_path, "trace"))
         k += 1
         all_done = not active or all(gkey(e) in done for e in errors)
-        state = cut.select(*cols).repartition(parts, *keys, "id") if cut_now else cut.select(*cols)
+        state = cut.select(*cols)
         if k in keep:
-            kept = cut.select(*keys, "id", "rank")
-            snapshots[k] = kept if cut_now else kept.checkpoint(eager=True)
+            snapshots[k] = (written.rows if cut_now else cut.checkpoint(eager=True)).select(*keys, "id", "rank")
+        if cut_now:
+            if stored is not None:
+                stored.forget(delete=not state_path and stored_at not in keep)
+            stored, stored_at = written, k
     if cached is not None:
         state = cached.select(*cols).checkpoint(eager=True)
         cached.unpersist()
+    elif stored is not None:
+        state = stored.rows
+    if stored is not None:
+        stored.forget(delete=False)
     ranks = state.select(*keys, "id", "rank")
     for k_keep in keep:
         if k_keep > k:

@@ -62,3 +62,20 @@ def test_plan_size_stays_flat_over_iterations(spark):
         assert run.num_iterations == steps
         sizes.append(len(run.ranks._jdf.queryExecution().optimizedPlan().toString()))
     assert sizes[1] <= sizes[0] * 1.2
+
+
+def test_an_iteration_shuffles_only_partial_sums_and_keeps_size_estimates(spark, tmp_path):
+    from linkrank.plans import power
+    from linkrank.plans.iteration import StoredState, updated
+
+    links = spark.range(3000).selectExpr("id AS src", "(id * 7 + 1) % 1000 AS dst")
+    layout = prepare_layout(links)
+    state = layout.nodes.selectExpr("id", "1D AS rank", "0.15D AS base", "IF(out_degree > 0, 0.85D / out_degree, NULL) AS w")
+    stored = StoredState(state, str(tmp_path / "state"), layout.partitions, [])
+    text = plan_text(updated(layout, stored.bucketed, F.lit(False)))
+    exchanges = [ln for ln in outside_cache(text) if "Exchange hashpartitioning" in ln]
+    assert len(exchanges) == 1 and "dst" in exchanges[0]
+    stored.forget(delete=True)
+    layout.release()
+    sizes = [power.pagerank(links, eps=0.0, max_iter=n).ranks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for n in (2, 60)]
+    assert sizes[1] < 2 * sizes[0]
