@@ -8,6 +8,7 @@ one job per iteration rather than one loop per file.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.ranks import number_rows
 from linkrank.plans.iteration import RankRun
 from linkrank.plans import power
-from linkrank.session import path_exists
+from linkrank.session import checkpoint_dir, path_exists
 from linkrank.sources import text
 from linkrank.sources.writers import write_lines, write_rank_file
 
@@ -69,6 +70,33 @@ def rank_edge_list_files(lines: DataFrame, out_path: str | None = None, method:
     return FileJobResult(ranked.select("file", "id", "rank", "position"), parsed.quarantine, run)
 
 
+def rank_text_id_files(parsed: text.Parsed, out_path: str | None = None, alpha: float = power.DEFAULT_ALPHA,
+                       eps: float = power.DEFAULT_EPS, max_iter: int | None = None) -> FileJobResult:
+    """Rank each file's graph of edges ``(file, src, dst)`` whose ids are any text, such as names or URLs.
+
+    Every id gets a number first, so that the iteration joins numbers and carries no text. Rows are
+    ``(file, id, rank, position)``, ties by id in byte order. With ``out_path`` one headerless ``id,rank``
+    file per graph is written under it, best first, refusing an existing path.
+    """
+    refuse_existing(parsed.rows, out_path)
+    spark = parsed.rows.sparkSession
+    edges = parsed.rows.select("file", "src", "dst")
+    ids = edges.select("file", F.col("src").alias("id")).unionByName(edges.select("file", F.col("dst").alias("id"))).distinct()
+    # Written once: numbers given anew after a failure would not be the same.
+    path = os.path.join(checkpoint_dir(spark), f"text-ids-{uuid.uuid4().hex}")
+    ids.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    numbers = spark.read.parquet(path)
+    for end in ("src", "dst"):
+        edges = edges.join(numbers.withColumnRenamed("id", end), ["file", end]).drop(end).withColumnRenamed("number", end)
+    run = power.pagerank(edges, alpha=alpha, eps=eps, max_iter=max_iter, group="file")
+    named = run.ranks.withColumnRenamed("id", "number").join(numbers, ["file", "number"]).select("file", "id", "rank")
+    ranked = number_rows(named, [F.col("rank").desc(), F.col("id").asc()], ["file"])
+    if out_path:
+        write_rank_file(ranked, out_path, ",", "rank", single_file=True, group="file")
+        set_aside(parsed, out_path)
+    return FileJobResult(ranked.select("file", "id", "rank", "position"), parsed.quarantine, run)
+
+
 def rank_numbered_files_single_pass(lines: DataFrame, out_path: str | None = None,
                                     alpha: float = power.DEFAULT_ALPHA, single_file: bool = False) -> FileJobResult:
     """One rank pass per ``*.numbered`` file with the count declared in its header.
@@ -95,12 +123,12 @@ def rank_numbered_files_single_pass(lines: DataFrame, out_path: str | None = Non
                          RankRun(ranks, trace, files))
 
 
-def number_adjacency_files(lines: DataFrame, out_path: str | None = None) -> FileJobResult:
+def number_adjacency_files(lines: DataFrame, out_path: str | None = None, single_file: bool = False) -> FileJobResult:
     """Turn positional ``*.graph-txt`` files into numbered ``id.n1 n2`` lines, id order per file.
 
     The header becomes ``-1.<header>``; nodes without out-links are dropped. Rows are
     ``(file, id, line)`` with ``file`` the input name; with ``out_path`` one text folder per input
-    is written, refusing an existing path.
+    is written, refusing an existing path. It holds ordered parts, or with ``single_file`` one file.
     """
     refuse_existing(lines, out_path)
     parsed = text.parse_adjacency(lines)
@@ -112,7 +140,7 @@ def number_adjacency_files(lines: DataFrame, out_path: str | None = None) -> Fil
         "file", F.lit(-1).cast("bigint").alias("id"), F.concat(F.lit("-1."), F.col("header")).alias("line"))
     rows = header.unionByName(body)
     if out_path:
-        write_lines(rows, out_path, [F.col("id")])
+        write_lines(rows, out_path, [F.col("id")], single_file=single_file)
         set_aside(parsed, out_path)
     return FileJobResult(rows, parsed.quarantine)
 

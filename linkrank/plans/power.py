@@ -138,6 +138,26 @@ def pagerank(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps: float = DEFAUL
     return run
 
 
+def personalized_pagerank(edges: DataFrame, restart: DataFrame, alpha: float = DEFAULT_ALPHA,
+                          eps: float = DEFAULT_EPS, max_iter: int | None = None) -> RankRun:
+    """Power iteration in which the surfer restarts only at the pages ``restart(id)``, each equally likely.
+
+    Repeated ids count once, and ids that are no nodes do not count. Pages that no path of links reaches
+    from the restart pages rank 0; without any restart page, all do.
+    """
+    check_params(alpha, eps, max_iter)
+    layout = prepare_layout(edges)
+    chosen = layout.nodes.join(restart.select("id").distinct(), "id", "left_semi").select("id").persist()
+    count = chosen.count()
+    share = F.when(F.col("chosen"), F.lit(1.0 / max(1, count))).otherwise(F.lit(0.0))
+    nodes = layout.nodes.join(chosen.withColumn("chosen", F.lit(True)), "id", "left")
+    state = nodes.select("id", share.alias("rank"), (share * alpha).alias("base"), _damped_weight(alpha).alias("w"))
+    run = iterate(layout, state, eps, max_iter)
+    chosen.unpersist()
+    layout.release()
+    return run
+
+
 def _inflow_once(edges: DataFrame, senders: DataFrame, keys: list[str]) -> DataFrame:
     """One propagation along ``edges`` from ``senders(keys, src, m)``: ``(keys, id, inflow)``."""
     return (edges.select(*keys, "src", "dst").join(senders, [*keys, "src"])

@@ -26,6 +26,7 @@ from linkrank.sources.tables import read_edges, read_table, validate_web_links
 from linkrank.sources.writers import write_ranks as write_ranks_csv
 from linkrank.sources.writers import write_ranks_by_id as write_ranks_by_id_csv
 from linkrank.streaming import ingest
+from linkrank.streaming import ranks as rank_stream
 
 log = logging.getLogger(__name__)
 
@@ -505,7 +506,7 @@ def rank_numbered_files_single_pass(spark: SparkSession, data_dir: str) -> DataF
 
 def number_adjacency_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional adjacency files rewritten as numbered lines."""
-    return jobs.number_adjacency_files(_lines(spark, data_dir), output_folder(spark, "numbered")).rows
+    return jobs.number_adjacency_files(_lines(spark, data_dir), output_folder(spark, "numbered"), single_file=True).rows
 
 
 def rank_positional_files_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -576,6 +577,18 @@ def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.latest_snapshot(spark, root).select("id", "out_degree", "in_degree")
 
 
+def stream_page_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page ranks kept within one percent of their true values while links stream in."""
+    links = ingest.table_stream(spark, data_dir, "web_links")
+    root = _run_stream(lambda out, ck: rank_stream.stream_page_ranks(links, out, ck, ALPHA), spark, "ranks_stream")
+    return rank_stream.current_ranks(spark, root, ALPHA)
+
+
+def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of all pages as seen from the watch list, where alone the surfer restarts."""
+    return power.personalized_pagerank(read_edges(spark, data_dir), read_table(spark, data_dir, "watch_nodes"), ALPHA, EPS).ranks
+
+
 def stream_log_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convergence traces kept current while log lines stream in."""
     logs_ = ingest.table_stream(spark, data_dir, "run_logs")
@@ -678,6 +691,18 @@ SELECT id, (CASE WHEN id IN (SELECT id FROM r) THEN 0.15 / 10000000.0 ELSE 0.0 E
   + 0.85 * coalesce((SELECT sum((1.0 / 10000000.0) / d) FROM edges e JOIN deg ON deg.src = e.src WHERE e.dst = nodes.id), 0.0) AS rank
 FROM nodes"""
 POWER_RANKS_SQL = f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT id, rank FROM pr"
+PERSONALISED_RANKS_SQL = f"""WITH RECURSIVE {_GRAPH},
+seeds AS (SELECT DISTINCT id FROM watch_nodes WHERE id IN (SELECT id FROM nodes)),
+jump AS (SELECT id, CASE WHEN id IN (SELECT id FROM seeds) THEN 1.0 / (SELECT count(*) FROM seeds) ELSE 0.0 END AS t FROM nodes),
+pit(i, id, rank) AS (
+  SELECT 0, id, t::DOUBLE FROM jump
+  UNION ALL
+  SELECT x.i + 1, x.id, 0.15 * j.t + 0.85 * coalesce(s.inflow, 0.0)
+  FROM pit x JOIN jump j ON j.id = x.id LEFT JOIN (
+    SELECT e.dst, sum(q.rank / deg.d) AS inflow FROM pit q JOIN edges e ON e.src = q.id JOIN deg ON deg.src = q.id GROUP BY e.dst
+  ) s ON s.dst = x.id WHERE x.i < {_MAX_STEPS}),
+perr AS (SELECT y.i, max(abs(y.rank - z.rank)) AS e FROM pit y JOIN pit z ON y.id = z.id AND z.i = y.i - 1 GROUP BY y.i)
+SELECT id, rank FROM pit WHERE i = (SELECT min(i) FROM perr WHERE e < 1e-6)"""
 TOP_TEN_POWER_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT (row_number() OVER (ORDER BY rank DESC, id))::INT AS position, "
                      "id, rank FROM pr ORDER BY rank DESC, id LIMIT 10")
 POWER_POSITIONS_SQL = (f"WITH RECURSIVE {_GRAPH}, {_power_ctes()} SELECT id, rank, "

@@ -52,6 +52,10 @@ def write_ranks_by_id(ranks: DataFrame, path: str, single_file: bool = False, gr
 
 
 def write_lines(lines: DataFrame, path: str, order: list, group: str = "file",
-                mode: str = "errorifexists") -> None:
-    """Write ``(group, line, ...)`` as one text output per group value, lines in ``order``."""
-    lines.orderBy(group, *order).select(group, "line").write.mode(mode).partitionBy(group).text(path)
+                mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Write ``(group, line, ...)`` as one text output per group value, lines in ``order``.
+
+    An output is a folder of ordered parts written in parallel, or with ``single_file`` one file.
+    """
+    ordered = lines.repartition(group).sortWithinPartitions(group, *order) if single_file else lines.orderBy(group, *order)
+    ordered.select(group, "line").write.mode(mode).partitionBy(group).text(path)

@@ -14,9 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from linkrank.plans.logs import log_convergence_traces
+from linkrank.session import path_exists
 from linkrank.sources.text import parse_edge_list, parse_rank_lines
 
 
@@ -30,23 +30,22 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.parquet(path[:-1] + "[t]")
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
+def start_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _batch_path(root: str, table: str, batch_id: int) -> str:
+def batch_path(root: str, table: str, batch_id: int) -> str:
     return os.path.join(root, table, f"batch={batch_id:09d}")
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
     """All rows written so far to a batch-keyed table (empty, with ``schema``, before the first batch)."""
-    try:
-        return spark.read.parquet(os.path.join(root, table)).drop("batch")
-    except AnalysisException:
+    if not path_exists(spark, os.path.join(root, table)):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(os.path.join(root, table)).drop("batch")
 
 
 EDGES_SCHEMA = "file string, pos long, src long, dst long"
@@ -62,10 +61,10 @@ def stream_edge_list_ingest(lines: DataFrame, out_root: str, checkpoint: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_edge_list(batch)
-        parsed.rows.write.mode("overwrite").parquet(_batch_path(out_root, "edges", batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(_batch_path(out_root, "quarantine", batch_id))
+        parsed.rows.write.mode("overwrite").parquet(batch_path(out_root, "edges", batch_id))
+        parsed.quarantine.write.mode("overwrite").parquet(batch_path(out_root, "quarantine", batch_id))
 
-    return _start(lines, handle, checkpoint, available_now)
+    return start_batches(lines, handle, checkpoint, available_now)
 
 
 def stream_rank_file_ingest(lines: DataFrame, out_root: str, checkpoint: str,
@@ -73,10 +72,10 @@ def stream_rank_file_ingest(lines: DataFrame, out_root: str, checkpoint: str,
     """Append the scores of streamed rank-file lines to ``<out_root>/scores`` (quarantine beside it)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_rank_lines(batch)
-        parsed.rows.write.mode("overwrite").parquet(_batch_path(out_root, "scores", batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(_batch_path(out_root, "quarantine", batch_id))
+        parsed.rows.write.mode("overwrite").parquet(batch_path(out_root, "scores", batch_id))
+        parsed.quarantine.write.mode("overwrite").parquet(batch_path(out_root, "quarantine", batch_id))
 
-    return _start(lines, handle, checkpoint, available_now)
+    return start_batches(lines, handle, checkpoint, available_now)
 
 
 def stream_link_degrees(links: DataFrame, table_root: str, checkpoint: str,
@@ -101,16 +100,15 @@ def stream_link_degrees(links: DataFrame, table_root: str, checkpoint: str,
             merged = batch
         else:
             merged = previous.join(batch.select("id"), "id", "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(_batch_path(table_root, "degrees", batch_id))
+        merged.write.mode("overwrite").parquet(batch_path(table_root, "degrees", batch_id))
 
-    return _start(counts, handle, checkpoint, available_now, output_mode="update")
+    return start_batches(counts, handle, checkpoint, available_now, output_mode="update")
 
 
 def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(os.path.join(root, "degrees"))
-    except AnalysisException:
+    if not path_exists(spark, os.path.join(root, "degrees")):
         return None
+    table = spark.read.parquet(os.path.join(root, "degrees"))
     earlier = [r["batch"] for r in table.select("batch").distinct().collect() if r["batch"] < batch_id]
     if not earlier:
         return None
@@ -136,21 +134,20 @@ def stream_log_traces(logs: DataFrame, table_root: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.select("run", "line").distinct().write.mode("overwrite").parquet(
-            _batch_path(table_root, "lines", batch_id))
+            batch_path(table_root, "lines", batch_id))
         touched = batch.select("run").distinct()
         stored = spark.read.parquet(os.path.join(table_root, "lines")).drop("batch").join(touched, "run", "left_semi")
         traces = log_convergence_traces(stored)
         (traces.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run").parquet(os.path.join(table_root, "traces")))
 
-    return _start(logs, handle, checkpoint, available_now)
+    return start_batches(logs, handle, checkpoint, available_now)
 
 
 def read_traces(spark: SparkSession, table_root: str) -> DataFrame:
     """The current trace table of :func:`stream_log_traces`."""
-    try:
-        # Stated, since partition names such as 007 would be read as numbers.
-        schema = "iteration int, error double, run string"
-        return spark.read.schema(schema).parquet(os.path.join(table_root, "traces")).select("run", "iteration", "error")
-    except AnalysisException:
+    if not path_exists(spark, os.path.join(table_root, "traces")):
         return spark.createDataFrame([], "run string, iteration int, error double")
+    # Stated, since partition names such as 007 would be read as numbers.
+    schema = "iteration int, error double, run string"
+    return spark.read.schema(schema).parquet(os.path.join(table_root, "traces")).select("run", "iteration", "error")

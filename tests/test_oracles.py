@@ -49,6 +49,7 @@ ORACLES = {
     'pagerank_step': (queries.pagerank_step, queries.ONE_STEP_RANKS_SQL),
     'pagerank_single_pass': (queries.pagerank_single_pass, queries.SINGLE_PASS_RANKS_SQL),
     'pagerank': (queries.pagerank, queries.POWER_RANKS_SQL),
+    'personalized_pagerank': (queries.personalized_pagerank, queries.PERSONALISED_RANKS_SQL),
     'top_ranked_pages': (queries.top_ranked_pages, queries.TOP_TEN_POWER_SQL),
     'rank_positions': (queries.rank_positions, queries.POWER_POSITIONS_SQL),
     'normalized_power_ranks': (queries.normalized_power_ranks, queries.NORMALISED_POWER_SQL),
