@@ -199,22 +199,33 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bit_map(rows: DataFrame, key: str, size: int = MAP_BITS) -> np.ndarray:
+    """A map of the keys (long) of rows for maybe_in; it takes size / 8 bytes, whatever the number of rows."""
+    place = F.pmod(F.col(key), F.lit(size)) + 1
+    bits = np.zeros(size // 8, np.uint8)
+    for bucket, part in rows.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).toLocalIterator():
+        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a bit map: true for all that are, and for few others while the map is mostly empty."""
+    at = keys & (8 * len(bits) - 1)
+    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
 def thinned(docs: DataFrame, rows: DataFrame, key: str = "row", once: bool = False) -> DataFrame:
     """Rows of docs that may share their key (long) with one of rows: all that do, and few others, chosen without a shuffle.
 
     once: leave out rows whose key the same task has seen before.
     """
-    place = F.pmod(F.col(key), F.lit(MAP_BITS)) + 1
-    bits = np.zeros(MAP_BITS // 8, np.uint8)
-    for bucket, part in rows.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+    bits = bit_map(rows, key)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for b in batches:
             keys = b[key].to_numpy()
-            at = keys & (MAP_BITS - 1)
-            use = (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+            use = maybe_in(bits, keys)
             if once:
                 for i in np.flatnonzero(use).tolist():
                     use[i] = keys[i] not in seen

@@ -6,7 +6,7 @@ parts of that group but one are equal in both sets. A set's signatures are there
 each choice of all parts but one, for every group: similar sets always share a signature, and others rarely do.
 
 The bound on the difference depends on the size, so sizes are divided into bands. A set is signed for its own
-band and for the next one, in which its larger partners may lie.
+band, and for the next one if a larger partner may lie there.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import annotated, scrambled, written
+from linkrank.llm.batches import annotated, bit_map, maybe_in, scrambled, written
 from linkrank.llm.shingles import first_linked, linked_groups, minwise, shingle_sets, with_groups
 
 PARTS = 3
@@ -42,10 +43,13 @@ class Settings(NamedTuple):
 
 
 def band_ends(largest: int, percent: int) -> np.ndarray:
-    """The largest size of each band, up to the band after the one that holds largest; sizes further apart than a band cannot be similar."""
+    """The largest size of each band, up to the band after the one that holds largest; similar sets lie in the same band or in neighbouring ones.
+
+    A band is twice as wide as that needs, so that only half of all sets have partners in the next one.
+    """
     ends = [0]
     while len(ends) < 3 or ends[-2] < largest:
-        ends.append(100 * (ends[-1] + 1) // percent)
+        ends.append(100 * (100 * (ends[-1] + 1) // percent) // percent)
     return np.array(ends)
 
 
@@ -55,10 +59,10 @@ def signatures(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     ends = band_ends(int(sizes.max(initial=0)), percent)
     own, out = np.searchsorted(ends, sizes), []
     elements, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
-    for band in (own, own + 1):
+    for band, signs in ((own, sizes > 0), (own + 1, 100 * sizes // percent > ends[own])):
         # Similar sets of the band differ in so many elements at most. Without any they are equal, and need no signature.
         differ = 2 * ends[band] * (100 - percent) // (100 + percent)
-        groups = np.where((sizes > 0) & (differ > 0), differ // 2 + 1, 0)
+        groups = np.where(signs & (differ > 0), differ // 2 + 1, 0)
         first = np.cumsum(groups) - groups
         use = groups[owner] > 0
         mine, who = scrambled(elements[use] ^ scrambled(band[owner[use]].astype(np.uint64) + np.uint64(1))), owner[use]
@@ -93,10 +97,22 @@ def signed(docs: DataFrame, key: str, text: str, settings: Settings) -> DataFram
     return annotated(rows, "text", "n_shingles long, set_id long, tokens binary, signatures array<long>", compute, ["key", "text_hash"])
 
 
-def shared_signatures(signs: DataFrame) -> DataFrame:
-    """(name, n, set_id): the sets (signature, set_id) with a common signature, n of them; of groups with the same members one stays."""
-    shared = signs.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    members = written(signs.join(shared.select("signature"), "signature").distinct())
+def shared_signatures(signed_sets: DataFrame) -> DataFrame:
+    """(name, n, set_id): those of signed_sets (set_id, signatures) that have a signature in common, n of them; of groups with the same members one stays."""
+    # Two short hashes are enough to tell a signature of several sets, and take half the room of their ids.
+    known = F.hash("set_id")
+    signs = signed_sets.select(F.explode("signatures").alias("signature"), known.alias("known"))
+    shared = written(signs.groupBy("signature").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high").select("signature"))
+    bits = bit_map(shared, "signature", 1 << 27)
+
+    def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            signature = pc.list_flatten(b["signatures"])
+            use = np.flatnonzero(maybe_in(bits, signature.to_numpy()))
+            yield pa.RecordBatch.from_arrays([signature.take(pa.array(use)), b["set_id"].take(pc.list_parent_indices(b["signatures"]).take(pa.array(use)))], names=["signature", "set_id"])
+
+    few = signed_sets.select("set_id", "signatures").mapInArrow(maybe_shared, "signature long, set_id long")
+    members = written(few.join(shared, "signature").distinct())
     # Both halves of a hash are summed, since neither sum can grow too large.
     hashed = F.xxhash64("set_id")
     name = F.xxhash64(F.sum(hashed.bitwiseAND(0x7FFFFFFF)), F.sum(F.shiftrightunsigned(hashed, 33)))
@@ -126,7 +142,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", setti
     """
     rows = written(signed(docs, key, text, settings))
     sets = written(rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("lowest"), F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
-    members = written(shared_signatures(rows.select(F.explode("signatures").alias("signature"), "set_id")))
+    members = written(shared_signatures(rows.where("signatures IS NOT NULL").select("set_id", "signatures")))
     part = F.pmod(F.xxhash64("set_id", "name"), F.ceil(F.col("n") / settings.leaf))
     dealt = members.join(sets.select("set_id", "tokens"), "set_id").groupBy("name", part.alias("part")).agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
     near = dealt.select("members").mapInArrow(lambda batches: compare(batches, settings), "a long, b long")
