@@ -22,8 +22,10 @@ EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{4}(?:[ -]?\d{4}){3})|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,14}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\(?[1-9]\d{1,4}|\(?0[1-9]\d{1,4})(?:\) ?|[ ./-]| / )\d{2,8}(?:[ -]\d{2,5}){0,3}|0[1-9]\d{8,10}))(?![\w-]|\.\d)")
 #: Forms of address, by the gender that they tell.
 TITLES = {"Mr": "m", "Mr.": "m", "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
-NAME = re.compile(r"\b(" + "|".join(re.escape(t) for t in sorted(TITLES, key=len, reverse=True)) + r") ([^\W\d_]+)(?: ([^\W\d_]+))?")
-WORD = re.compile(r"[^\W\d_]+")
+#: A name may go on after an apostrophe, as O'Brien does; the s of a genitive is no part of it.
+PART = r"[^\W\d_]+(?:['’][A-ZÀ-Þ][^\W\d_]*)*"
+NAME = re.compile(r"\b(" + "|".join(re.escape(t) for t in sorted(TITLES, key=len, reverse=True)) + rf") ({PART})(?: ({PART}))?")
+WORD = re.compile(PART)
 #: Given names by script and gender.
 GIVEN = {
     "latin": {"m": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul Robert Simon Thomas Victor".split(), "f": "Anna Bella Clara Diana Emma Flora Greta Helena Ida Julia Laura Maria Nina Olga Paula Rosa Sara Teresa Vera Zoe".split()},
@@ -64,34 +66,41 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """The comparable form of the entity that stands in for another: same kind, length, script and gender."""
-    stream = iter(hashlib.shake_256(hmac.digest(key, f"{kind}\n{value}\n{attempt}".encode(), "sha256")).digest(8 * len(value) + 64))
+    """The comparable form of the entity that stands in for another: same kind, length, script and gender.
+
+    Short forms are few, and may all be taken. Later attempts are therefore longer, so that one is free in the end.
+    """
+    stream = iter(hashlib.shake_256(hmac.digest(key, f"{kind}\n{value}\n{attempt}".encode(), "sha256")).digest(8 * (len(value) + attempt) + 64))
     draw = lambda n: (next(stream) << 16 | next(stream) << 8 | next(stream)) % n
     if kind == "email":
         name, _, host = value.rpartition("@")
         mixed = lambda s: "".join(str(draw(10)) if c.isdigit() else chr(97 + draw(26)) if c.isalpha() else c for c in s)
         first, dot, rest = host.partition(".")
-        return f"{mixed(name)}@{mixed(first)}{dot}{'example.' if not rest.startswith('example') else ''}{rest}"
+        return f"{mixed(name + 'x' * (attempt // 2))}@{mixed(first)}{dot}{'example.' if not rest.startswith('example') else ''}{rest}"
     if kind == "ip":
         part = {1: lambda: draw(9) + 1, 2: lambda: draw(90) + 10, 3: lambda: draw(156) + 100}
-        return ".".join(str(part[len(x)]()) for x in value.split("."))
+        if attempt >= 8:
+            return "2001:db8:" + ":".join(f"{draw(1 << 16):x}" for _ in range(6))
+        return ".".join(str(part[min(3, len(x) + attempt // 2)]()) for x in value.split("."))
     if kind == "card":
         digits = value[0] + "".join(str(draw(10)) for _ in value[2:])
         right = luhn_digit(digits)
         return digits + (right if luhn_digit(value[:-1]) == value[-1] else str((int(right) + 1 + draw(9)) % 10))
     if kind == "phone":
-        return value[0] + "".join(str(draw(10)) for _ in value[1:])
+        return value[0] + "".join(str(draw(10)) for _ in value[1:] + "0" * (attempt // 4))
     script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
     parts = [GIVEN[script][kind[-1]]] if kind.startswith("given") else [*FAMILY[script]]
     # Later attempts get longer names, since short ones are few.
-    return "".join(x[draw(len(x))] for x in parts) + "".join(FAMILY[script][1][draw(len(FAMILY[script][1]))] for _ in range(min(attempt, 5)))
+    name = "".join(x[draw(len(x))] for x in parts) + "".join(FAMILY[script][1][draw(len(FAMILY[script][1]))] for _ in range(attempt))
+    # Russian family names tell the gender.
+    return re.sub("ский$", "ская", re.sub("в$", "ва", name)) if kind == "family" and script == "cyrillic" and value[-1] in "ая" else name
 
 
 def in_form(original: str, kind: str, new: str) -> str:
     """The surrogate written as the original was: its separators, and its letter case."""
     if kind in ("card", "phone"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
     return new.upper() if original.isupper() and len(original) > 1 else new
 
 
