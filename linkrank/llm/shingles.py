@@ -144,7 +144,8 @@ def rarest_shared(crowd: DataFrame, settings: Settings) -> DataFrame:
         for part in slices(batches, "text"):
             for found in shingle_sets(part["text"], settings.words):
                 np.add.at(total, (found % np.uint64(SLOTS)).astype(np.int64), 1)
-        at = np.flatnonzero(total)
+        # What a task has met once is rare enough; any order of the shingles will do, as long as all tasks share it.
+        at = np.flatnonzero(total > 1)
         for i in range(0, len(at), 1 << 16):
             yield pa.RecordBatch.from_arrays([pa.array(at[i : i + (1 << 16)]), pa.array(total[at[i : i + (1 << 16)]])], names=["slot", "n"])
 
