@@ -35,13 +35,15 @@ def stars(edges: DataFrame, large: bool) -> DataFrame:
     return (moved if large else moved.unionByName(known.select("a", F.col("low").alias("b")))).where("a != b").distinct()
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether edges (a > b) are separate stars already: each a has one edge, and no b is an a elsewhere."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of edges (a, b); component is the smallest id that it reaches."""
     edges = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not settled(edges):
         edges = written(stars(written(stars(edges, large=True)), large=False))
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        state = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
