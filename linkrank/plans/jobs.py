@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.graph import node_set
 from linkrank.operators.ranks import number_rows
 from linkrank.plans.iteration import RankRun
 from linkrank.plans import power
@@ -145,6 +146,26 @@ def number_adjacency_files(lines: DataFrame, out_path: str | None = None, single
     return FileJobResult(rows, parsed.quarantine)
 
 
+def export_adjacency(edges: DataFrame, out_path: str) -> DataFrame:
+    """Number the pages of a graph from 0 and write its positional adjacency file: ``(number, id, line)``.
+
+    Pages are numbered by ascending id. ``<out_path>/graph`` holds one text file, as readers that count lines need it:
+    the number of pages, then the targets of page 0, of page 1 and so on, with a blank line for a page without
+    out-links. ``<out_path>/ids`` holds ``(number, id)``. Repeated links repeat their target. An existing path is refused.
+    """
+    refuse_existing(edges, out_path)
+    # Numbered once: both ends of the links and the file use the stored table.
+    number_rows(node_set(edges).select("id"), ["id"], name="number", start=0).select("number", "id").write.parquet(f"{out_path}/ids")
+    ids = edges.sparkSession.read.schema("number long, id long").parquet(f"{out_path}/ids")
+    targets = edges.join(ids.select(F.col("id").alias("dst"), F.col("number").alias("target")), "dst")
+    lists = targets.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("target")).alias("targets"))
+    line = F.coalesce(F.array_join(F.transform("targets", lambda t: t.cast("string")), " "), F.lit(""))
+    rows = ids.join(lists, "id", "left").select("number", "id", line.alias("line"))
+    header = ids.agg(F.lit(-1).cast("long").alias("number"), F.count(F.lit(1)).cast("string").alias("line"))
+    rows.select("number", "line").unionByName(header).repartition(1).sortWithinPartitions("number").select("line").write.text(f"{out_path}/graph")
+    return rows
+
+
 def rank_positional_files_by_id(lines: DataFrame, out_path: str | None = None,
                                 alpha: float = power.DEFAULT_ALPHA, eps: float = power.DEFAULT_EPS,
                                 max_iter: int | None = None, overwrite: bool = False,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, ranks as rank_ops
-from linkrank.plans import analysis, jobs, logs, power, walks
+from linkrank.plans import analysis, jobs, logs, neighbours, power, walks
 from linkrank.session import checkpoint_dir
 from linkrank.sources import text
 from linkrank.sources.tables import read_edges, read_table, validate_web_links
@@ -320,6 +320,22 @@ def watch_node_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.watch_node_report(read_edges(spark, data_dir), read_table(spark, data_dir, "watch_nodes"))
 
 
+def rank_support_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which linking pages give each watched page its rank, and how much."""
+    edges = read_edges(spark, data_dir)
+    return neighbours.rank_support(edges, read_table(spark, data_dir, "watch_nodes"), power.pagerank(edges, ALPHA, EPS).ranks, ALPHA)
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pages most related to each watched page: those that the same pages link to."""
+    return neighbours.related_pages(read_edges(spark, data_dir), read_table(spark, data_dir, "watch_nodes"), 10)
+
+
+def export_adjacency_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph as one positional adjacency file with pages numbered from 0."""
+    return jobs.export_adjacency(read_edges(spark, data_dir), output_folder(spark, "adjacency"))
+
+
 # ------------------------------------------------------------------ exported scores
 
 def _run_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -719,6 +735,20 @@ pos AS (SELECT id, rank, row_number() OVER (ORDER BY rank DESC, id) AS position
 SELECT w.id, pos.rank, pos.position,
   (SELECT count(*) FROM edges WHERE src = w.id) AS out_degree, (SELECT count(*) FROM edges WHERE dst = w.id) AS in_degree
 FROM (SELECT DISTINCT id FROM watch_nodes) w LEFT JOIN pos ON pos.id = w.id"""
+RANK_SUPPORT_SQL = f"""WITH RECURSIVE {_GRAPH}, {_power_ctes()},
+sup AS (SELECT e.dst AS id, e.src AS source, count(*) AS links, 0.85 * any_value(pr.rank) * count(*) / any_value(deg.d) AS support
+  FROM edges e JOIN pr ON pr.id = e.src JOIN deg ON deg.src = e.src WHERE e.dst IN (SELECT id FROM watch_nodes) GROUP BY e.dst, e.src)
+SELECT id, source, links, support, support / sum(support) OVER (PARTITION BY id) AS share FROM sup"""
+RELATED_PAGES_SQL = """WITH l AS (SELECT DISTINCT src, dst FROM web_links WHERE src <> dst),
+n AS (SELECT dst, count(*) AS n FROM l GROUP BY dst),
+c AS (SELECT a.dst AS id, b.dst AS related_id, count(*) AS common FROM l a JOIN l b ON a.src = b.src AND a.dst <> b.dst
+  WHERE a.dst IN (SELECT id FROM watch_nodes) GROUP BY a.dst, b.dst),
+s AS (SELECT c.*, common / (x.n + y.n - common) AS similarity FROM c JOIN n x ON x.dst = id JOIN n y ON y.dst = related_id)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY similarity DESC, related_id))::INT AS position, related_id, common, similarity
+FROM s QUALIFY position <= 10"""
+ADJACENCY_FILE_LINES_SQL = f"""WITH {_EDGES}, {_NODES}, num AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS number FROM nodes),
+t AS (SELECT e.src, string_agg(d.number::VARCHAR, ' ' ORDER BY d.number) AS line FROM edges e JOIN num d ON d.id = e.dst GROUP BY e.src)
+SELECT number, id, coalesce(line, '') AS line FROM num LEFT JOIN t ON t.src = num.id"""
 WALK_VISITS_SQL = f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(3)} SELECT round, id, visits FROM visits"
 RUNNING_WALK_ESTIMATE_SQL = f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(5)} SELECT round::INT AS round, id, rank, delta FROM est_delta"
 QUICK_WALK_TOP_SQL = (f"WITH RECURSIVE {_GRAPH}, {_walk_ctes(1)} SELECT (row_number() OVER (ORDER BY f DESC, id))::INT AS position, "

@@ -57,6 +57,9 @@ ORACLES = {
     'capped_graph_rank': (queries.capped_graph_rank, queries.CAPPED_POWER_SQL),
     'alpha_sweep': (queries.alpha_sweep, queries.ALPHA_SWEEP_SQL),
     'watch_node_report': (queries.watch_node_report, queries.WATCHED_NODES_SQL),
+    'rank_support_report': (queries.rank_support_report, queries.RANK_SUPPORT_SQL),
+    'related_pages': (queries.related_pages, queries.RELATED_PAGES_SQL),
+    'export_adjacency_file': (queries.export_adjacency_file, queries.ADJACENCY_FILE_LINES_SQL),
     'random_walk_visits': (queries.random_walk_visits, queries.WALK_VISITS_SQL),
     'running_estimate': (queries.running_estimate, queries.RUNNING_WALK_ESTIMATE_SQL),
     'walk_quick_estimate': (queries.walk_quick_estimate, queries.QUICK_WALK_TOP_SQL),
