@@ -24,9 +24,16 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; repeated rows count once."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates; repeated rows count once.
+
+    A row is named by its id and its text, so that of two rows with one id each is judged by its own text. A row
+    without an id stays only if no row of its group has one.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    rows = near_duplicates.near_duplicates(docs.select(name.alias("name"), "text"), "name")
+    dropped = rows.where("NOT kept").select("name.id", "name.text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
