@@ -19,7 +19,7 @@ from linkrank.operators.ranks import number_rows
 from linkrank.plans.iteration import RankRun
 from linkrank.plans import power
 from linkrank.session import checkpoint_dir, path_exists
-from linkrank.sources import text
+from linkrank.sources import pages, text
 from linkrank.sources.writers import write_lines, write_rank_file
 
 
@@ -71,26 +71,47 @@ def rank_edge_list_files(lines: DataFrame, out_path: str | None = None, method:
     return FileJobResult(ranked.select("file", "id", "rank", "position"), parsed.quarantine, run)
 
 
-def rank_text_id_files(parsed: text.Parsed, out_path: str | None = None, alpha: float = power.DEFAULT_ALPHA,
-                       eps: float = power.DEFAULT_EPS, max_iter: int | None = None) -> FileJobResult:
-    """Rank each file's graph of edges ``(file, src, dst)`` whose ids are any text, such as names or URLs.
+def rank_named(edges: DataFrame, alpha: float = power.DEFAULT_ALPHA, eps: float = power.DEFAULT_EPS,
+               max_iter: int | None = None, group: str | None = None) -> tuple[DataFrame, RankRun]:
+    """Power iteration over edges whose ids are text: ``(group?, id, rank)`` and the run over numbers behind it.
 
-    Every id gets a number first, so that the iteration joins numbers and carries no text. Rows are
-    ``(file, id, rank, position)``, ties by id in byte order. With ``out_path`` one headerless ``id,rank``
-    file per graph is written under it, best first, refusing an existing path.
+    Every id gets a number first, so that the iteration joins numbers and carries no text.
     """
-    refuse_existing(parsed.rows, out_path)
-    spark = parsed.rows.sparkSession
-    edges = parsed.rows.select("file", "src", "dst")
-    ids = edges.select("file", F.col("src").alias("id")).unionByName(edges.select("file", F.col("dst").alias("id"))).distinct()
+    spark, keys = edges.sparkSession, [group] if group else []
+    ids = edges.select(*keys, F.col("src").alias("id")).unionByName(edges.select(*keys, F.col("dst").alias("id"))).distinct()
     # Written once: numbers given anew after a failure would not be the same.
     path = os.path.join(checkpoint_dir(spark), f"text-ids-{uuid.uuid4().hex}")
     ids.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     numbers = spark.read.parquet(path)
     for end in ("src", "dst"):
-        edges = edges.join(numbers.withColumnRenamed("id", end), ["file", end]).drop(end).withColumnRenamed("number", end)
-    run = power.pagerank(edges, alpha=alpha, eps=eps, max_iter=max_iter, group="file")
-    named = run.ranks.withColumnRenamed("id", "number").join(numbers, ["file", "number"]).select("file", "id", "rank")
+        edges = edges.join(numbers.withColumnRenamed("id", end), [*keys, end]).drop(end).withColumnRenamed("number", end)
+    run = power.pagerank(edges, alpha=alpha, eps=eps, max_iter=max_iter, group=group)
+    return run.ranks.withColumnRenamed("id", "number").join(numbers, [*keys, "number"]).select(*keys, "id", "rank"), run
+
+
+def rank_crawled_pages(crawl: DataFrame, out_path: str, alpha: float = power.DEFAULT_ALPHA,
+                       eps: float = power.DEFAULT_EPS, max_iter: int | None = None) -> DataFrame:
+    """Rank every address of a crawl ``(url, html)``, fetched or only linked to: ``(url, rank, crawled)``.
+
+    The link table ``(src, dst)``, one row per link, is written to ``out_path`` first, so that pages are parsed once;
+    an existing path is refused. ``crawled`` tells whether the address is that of a page in the crawl.
+    """
+    refuse_existing(crawl, out_path)
+    pages.page_links(crawl).write.parquet(out_path)
+    ranks, _ = rank_named(crawl.sparkSession.read.schema("src string, dst string").parquet(out_path), alpha, eps, max_iter)
+    fetched = crawl.select(pages.page_address("url").alias("id")).distinct().withColumn("crawled", F.lit(True))
+    return ranks.join(fetched, "id", "left").select(F.col("id").alias("url"), "rank", F.coalesce("crawled", F.lit(False)).alias("crawled"))
+
+
+def rank_text_id_files(parsed: text.Parsed, out_path: str | None = None, alpha: float = power.DEFAULT_ALPHA,
+                       eps: float = power.DEFAULT_EPS, max_iter: int | None = None) -> FileJobResult:
+    """Rank each file's graph of edges ``(file, src, dst)`` whose ids are any text, such as names or URLs.
+
+    Rows are ``(file, id, rank, position)``, ties by id in byte order. With ``out_path`` one headerless ``id,rank``
+    file per graph is written under it, best first, refusing an existing path.
+    """
+    refuse_existing(parsed.rows, out_path)
+    named, run = rank_named(parsed.rows.select("file", "src", "dst"), alpha, eps, max_iter, "file")
     ranked = number_rows(named, [F.col("rank").desc(), F.col("id").asc()], ["file"])
     if out_path:
         write_rank_file(ranked, out_path, ",", "rank", single_file=True, group="file")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, ranks as rank_ops
-from linkrank.plans import analysis, jobs, logs, neighbours, power, walks
+from linkrank.plans import analysis, clusters, jobs, logs, neighbours, power, regions, walks
 from linkrank.session import checkpoint_dir
 from linkrank.sources import text
 from linkrank.sources.tables import read_edges, read_table, validate_web_links
@@ -331,6 +331,21 @@ def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.related_pages(read_edges(spark, data_dir), read_table(spark, data_dir, "watch_nodes"), 10)
 
 
+def link_graph_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where rank circulates and where it drains: the core of the link graph, what leads into it, what it leads to, the rest."""
+    return regions.link_regions(read_edges(spark, data_dir))
+
+
+def cluster_pages_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten clusters of the link graph around their best-ranked pages, each ranked by itself."""
+    return clusters.cluster_by_rank(read_edges(spark, data_dir), 10, ALPHA, EPS)
+
+
+def rank_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw HTML to ranks: every address that crawled pages have or link to."""
+    return jobs.rank_crawled_pages(read_table(spark, data_dir, "pages"), output_folder(spark, "crawled-links"), ALPHA, EPS)
+
+
 def export_adjacency_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link graph as one positional adjacency file with pages numbered from 0."""
     return jobs.export_adjacency(read_edges(spark, data_dir), output_folder(spark, "adjacency"))
