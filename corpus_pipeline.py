@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import contamination, language, near_duplicates, packing, secrets
-from linkrank.llm.batches import fold
+from linkrank.llm.batches import fold, written
 from linkrank.llm.queries import table, word_tokenizer
 from linkrank.session import checkpoint_dir
 
@@ -31,9 +31,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     rows = near_duplicates.near_duplicates(docs.select(name.alias("name"), "text"), "name")
-    dropped = rows.where("NOT kept").select("name.id", "name.text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
-    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    # Only names that go or come twice meet the texts; most texts pass as they are.
+    special = written(rows.groupBy("name").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1 OR NOT kept").select("name.id", "name.text_hash", "kept"))
+    same = docs["doc_id"].eqNullSafe(special["id"]) & (F.xxhash64(docs["text"]) == special["text_hash"])
+    repeated = docs.join(special.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(special, same, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
