@@ -215,14 +215,15 @@ def walk_vs_power_error_bound(edges: DataFrame, rounds=(1, 5, 10, 40), alpha: fl
     if not n:
         return spark.createDataFrame([], "rounds int, max_abs_diff double, l1_diff double, bound double")
     graph = walks.WalkGraph(edges)
-    visits = walks.random_walk_visits(graph, alpha, max(rounds), seed).checkpoint(eager=True)
+    visits = walks.random_walk_visits(graph, alpha, max(rounds), seed)
     graph.release()
+    # All limits are compared in one pass over the visits.
+    counts = visits.groupBy("id").agg(*[F.sum(F.when(F.col("round") < m, F.col("visits"))).alias(f"first_{m}") for m in rounds])
+    totals = counts.agg(*[F.sum(f"first_{m}") for m in rounds]).first()
+    diffs = [F.abs(F.coalesce(F.col(f"first_{m}") / total, F.lit(0.0)) - F.coalesce("rank", F.lit(0.0))) for m, total in zip(rounds, totals)]
+    seen = counts.join(reference, "id", "full").agg(*[f(d) for d in diffs for f in (F.max, F.sum)]).first()
     out = []
-    for m in rounds:
-        counts = visits.where(F.col("round") < m).groupBy("id").agg(F.sum("visits").alias("visits"))
-        total = counts.agg(F.sum("visits")).first()[0]
-        diff = F.abs(F.coalesce(F.col("visits") / total, F.lit(0.0)) - F.coalesce("rank", F.lit(0.0)))
-        largest, summed = counts.join(reference, "id", "full").agg(F.max(diff), F.sum(diff)).first()
+    for m, total, largest, summed in zip(rounds, totals, seen[::2], seen[1::2]):
         longest = 1 + math.log(2 * m * n / risk) / -math.log(1 - alpha) if alpha < 1 else 1.0
         chance = math.log(4 * n / risk)
         spread = math.sqrt(2 * m * n * chance * 2 * top * (1 + top) / alpha ** 2)
