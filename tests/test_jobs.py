@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from linkrank.operators.ranks import publish_run_ranks
-from linkrank.plans import jobs
+from linkrank.plans import blocks, jobs, power
 
 TINY = [(0, 1), (0, 2), (0, 2), (1, 2), (1, 3), (2, 0), (5, 0), (5, 6), (6, 6), (6, 2)]
 RUN_SCHEMA = ("run string, method string, alpha double, eps double, max_iter int, seed long, "
@@ -63,3 +63,17 @@ def test_publish_is_idempotent_and_replaces_whole_runs(spark, tmp_path):
     assert publish_run_ranks(again, path) == {"inserted": 1, "updated": 1, "skipped": 0}
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("run", "id", "rank").collect())
     assert got == [("a", 1, 0.9), ("a", 3, 0.2), ("b", 1, 0.1)]
+
+
+def test_power_runs_share_packed_links(spark, monkeypatch):
+    packed = []
+
+    def pack(edges, *more):
+        packed.append(edges)
+        return blocks.pack_links(edges, *more)
+
+    monkeypatch.setattr(jobs, "pack_links", pack, raising=False)
+    monkeypatch.setattr(power, "pack_links", pack)
+    table = jobs.run_configured_rankings(spark.createDataFrame(TINY, "src long, dst long"), runs(spark).where("run IN ('five', 'zero')"))
+    assert {(r["run"], r["iterations"]) for r in table.select("run", "iterations").distinct().collect()} == {("five", 5), ("zero", 4)}
+    assert len(packed) == 1
