@@ -184,9 +184,11 @@ def walk_rounds_sensitivity(edges: DataFrame, rounds=(1, 5, 40), alpha: float =
     ``(max_iter, rounds, overlap, max_abs_diff)``: rounds actually done, how many of the walk's top
     ``k`` are in the power top ``k``, and the largest score difference over all nodes.
     """
-    reference = normalized_power_ranks(edges, alpha, eps).checkpoint(eager=True)
+    both = side_by_side(edges.sparkSession, {
+        "power": lambda: normalized_power_ranks(edges, alpha, eps).checkpoint(eager=True),
+        "walks": partial(walks.pagerank_monte_carlo, edges, alpha, eps, max(rounds), seed, keep=tuple(rounds))})
+    reference, run = both["power"], both["walks"]
     ref_top = {r["id"] for r in top_k(reference, k).collect()}
-    run = walks.pagerank_monte_carlo(edges, alpha, eps, max(rounds), seed, keep=tuple(rounds))
     rows = []
     for m in rounds:
         done, ranks = run.snapshots[m]
