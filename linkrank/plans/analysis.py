@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import node_degrees
 from linkrank.operators.ranks import best_scores, normalize_scores, number_rows, sort_ranks, top_k
 from linkrank.plans import power, walks
-from linkrank.plans.blocks import pack_links
 from linkrank.plans.iteration import RankRun
 from linkrank.session import side_by_side
 
@@ -27,16 +26,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def alpha_sweep(edges: DataFrame, alphas=(0.10, 0.15, 0.50), eps: float = power.DEFAULT_EPS,
                 max_iter: int | None = None) -> tuple[DataFrame, dict]:
-    """Power iteration for several teleport probabilities at once, on one shared edge layout.
+    """Power iteration for several teleport probabilities at once, which share what passes along the links.
 
     Returns ``(alpha, id, rank, iterations)`` rows and the run of each alpha (with its trace).
     """
-    layout = pack_links(edges)
-    runs = side_by_side(edges.sparkSession, {a: partial(power.pagerank, edges, alpha=a, eps=eps, max_iter=max_iter, layout=layout) for a in alphas})
+    runs = power.pagerank_for_alphas(edges, tuple(alphas), eps, max_iter)
     rows = _union([r.ranks.select(F.lit(float(a)).alias("alpha"), "id", "rank",
                                   F.lit(r.num_iterations).cast("int").alias("iterations"))
                    for a, r in runs.items()])
-    layout.release()
     return rows, runs
 
 

@@ -257,18 +257,43 @@ def new_ranks(state: pa.Table, sums: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"block": state["block"][0].as_py(), "rank": rank.tobytes(), "largest": change.max(), "total": change.sum()}], RANKS)
 
 
-def next_ranks(layout: LinkBlocks, start: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One update of the packed ``ranks(block, rank)``: ``(block, rank, largest, total)``. Only the sums are shuffled."""
-    ranks = ranks.select("block", "rank").hint("merge")
+def arriving_sums(layout: LinkBlocks, start: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What all pages pass on of the packed ``ranks(block, rank)``, dealt to the blocks of the linked pages."""
     sending = start.select("block", "w").join(ranks, "block")
     sums = layout.links.rows.select("block", "target_block", "at", "starts").groupBy("block").cogroup(sending.groupBy("block")).applyInArrow(
         sent_sums, "block long, source_block long, sums binary")
+    return sums.repartition(len(layout.names), "block")
+
+
+def next_ranks(layout: LinkBlocks, start: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One update of the packed ``ranks(block, rank)``: ``(block, rank, largest, total)``. Only the sums are shuffled."""
+    ranks = ranks.select("block", "rank").hint("merge")
     places = layout.places.rows.select("block", "places").hint("merge")
     state = start.select("block", "base").join(ranks, "block").join(places, "block", "left")
-    return state.groupBy("block").cogroup(sums.repartition(len(layout.names), "block").groupBy("block")).applyInArrow(
+    return state.groupBy("block").cogroup(arriving_sums(layout, start, ranks).groupBy("block")).applyInArrow(
         new_ranks, "block long, rank binary, largest double, total double")
 
 
+def next_changes(layout: LinkBlocks, start: DataFrame, changes: DataFrame, damping: dict[str, float], first: bool) -> DataFrame:
+    """Pass the undamped changes in ``changes(block, rank, <ranks>)`` on, and add them to each column of ranks times its ``damping``.
+
+    In the ``first`` update, ``rank`` holds the start ranks. Returns ``(block, rank, <ranks>, largest)``.
+    """
+    schema = pa.schema([("block", pa.int64()), ("rank", pa.binary()), *((c, pa.binary()) for c in damping), ("largest", pa.float64())])
+
+    def add(state: pa.Table, sums: pa.Table) -> pa.Table:
+        old = only(state["rank"], np.float64)
+        change = -old if first else np.zeros(len(old))
+        if sums.num_rows:
+            change += np.bincount(only(state["places"], np.int32), joined(sums.sort_by("source_block")["sums"], np.float64), len(old))
+        ranks = {c: (only(state[c], np.float64) + factor * change).tobytes() for c, factor in damping.items()}
+        return pa.Table.from_pylist([{"block": state["block"][0].as_py(), "rank": change.tobytes(), **ranks, "largest": np.abs(change).max()}], schema)
+
+    state = changes.select("block", "rank", *damping).join(layout.places.rows.select("block", "places").hint("merge"), "block", "left")
+    return state.groupBy("block").cogroup(arriving_sums(layout, start, changes.select("block", "rank").hint("merge")).groupBy("block")).applyInArrow(
+        add, ", ".join(["block long, rank binary", *(f"{c} binary" for c in damping), "largest double"]))
+
+
 def ranks_by_page(start: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(id, rank)`` of packed ranks, written once."""
     return Stored(unpacked(start.select("block", "marks").join(ranks.select("block", "rank").hint("merge"), "block"), {"rank": "double"})).rows

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.plans.blocks import Blocks, LinkBlocks, next_ranks, pack_state, ranks_by_page, unpacked
+from linkrank.plans.blocks import Blocks, LinkBlocks, next_changes, next_ranks, pack_state, ranks_by_page, unpacked
 from linkrank.plans.layout import EdgeLayout, propagate
 from linkrank.session import checkpoint_dir, path_exists, remove_path
 
@@ -156,6 +156,46 @@ def iterate_packed(layout: LinkBlocks, state: DataFrame, eps: float, max_iter: i
     return RankRun(final, trace_frame(spark, trace_rows, None), {None: k} if trace_rows else {}, snapshots)
 
 
+def iterate_dampings(layout: LinkBlocks, state: DataFrame, alphas: tuple[float, ...], eps: float, max_iter: int | None) -> dict[float, RankRun]:
+    """Power iteration from the same start for several teleport probabilities, at the cost of the longest run.
+
+    ``state(id, rank, base, w)`` holds the start ranks and undamped weights. Update ``k`` changes the ranks of a run by
+    ``(1 - alpha)^(k + 1)`` times what the links alone make of the first change after ``k`` more steps. That part is the
+    same for all runs, so it is passed along the links once.
+    """
+    spark, count = state.sparkSession, len(layout.names)
+    folder = os.path.join(checkpoint_dir(spark), f"ranks-{uuid.uuid4().hex}")
+    start = pack_state(layout, state, os.path.join(folder, "start"))
+    names = {a: f"rank_{i}" for i, a in enumerate(alphas)}
+    active, k, changes, stored = list(names), 0, start.rows, None
+    traces: dict = {a: [] for a in names}
+    final: dict = {}
+    while active:
+        columns = [names[a] for a in active]
+        if stored is None:
+            changes = changes.select("block", "rank", *[F.col("rank").alias(c) for c in columns])
+        damping = {names[a]: (1.0 - a) ** (k + 1) for a in active}
+        observed = Observation(f"change-{k}")
+        new = next_changes(layout, start.rows, changes, damping, first=stored is None).observe(observed, F.max("largest").alias("change"))
+        written = Blocks(new.drop("largest"), count, os.path.join(folder, f"step={k + 1:06d}"))
+        change = observed.get["change"]
+        if stored is not None:
+            stored.forget()
+        stored, changes = written, written.rows
+        for a in active:
+            traces[a].append((k, None if change is None else damping[names[a]] * change))
+        k += 1
+        log.info("iteration %d: %s", k - 1, {a: traces[a][-1][1] for a in active})
+        ended = [a for a in active if change is None or traces[a][-1][1] < eps or k == max_iter]
+        for a in ended:
+            final[a] = ranks_by_page(start.rows, changes.select("block", F.col(names[a]).alias("rank")))
+        active = [a for a in active if a not in ended]
+    if stored is not None:
+        stored.forget()
+    start.forget()
+    return {a: RankRun(final[a], trace_frame(spark, traces[a], None), {None: len(traces[a])}) for a in names}
+
+
 def iterate(layout: EdgeLayout | LinkBlocks, state: DataFrame, eps: float, max_iter: int | None,
             state_path: str | None = None, keep: tuple = (), measure: str = "max",
             cut_every: int = 1) -> RankRun:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import node_degrees
 from linkrank.plans.blocks import LinkBlocks, pack_links
-from linkrank.plans.iteration import RankRun, iterate
+from linkrank.plans.iteration import RankRun, iterate, iterate_dampings
 from linkrank.plans.layout import EdgeLayout, key_cols, prepare_layout
 from linkrank.session import shuffle_partitions
 
@@ -144,6 +144,19 @@ def pagerank(edges: DataFrame, alpha: float = DEFAULT_ALPHA, eps: float = DEFAUL
     return run
 
 
+def pagerank_for_alphas(edges: DataFrame, alphas: tuple[float, ...], eps: float = DEFAULT_EPS,
+                        max_iter: int | None = None) -> dict[float, RankRun]:
+    """:func:`pagerank` for each teleport probability in ``alphas``, with one pass over the links per iteration for all."""
+    for alpha in alphas:
+        check_params(alpha, eps, max_iter)
+    layout = pack_links(edges)
+    weight = F.when(F.col("out_degree") > 0, 1.0 / F.col("out_degree"))
+    state = with_node_count(layout.nodes, None).select("id", (1.0 / F.col("n")).alias("rank"), F.lit(0.0).alias("base"), weight.alias("w"))
+    runs = iterate_dampings(layout, state, alphas, eps, max_iter)
+    layout.release()
+    return runs
+
+
 def personalized_pagerank(edges: DataFrame, restart: DataFrame, alpha: float = DEFAULT_ALPHA,
                           eps: float = DEFAULT_EPS, max_iter: int | None = None) -> RankRun:
     """Power iteration in which the surfer restarts only at the pages ``restart(id)``, each equally likely.

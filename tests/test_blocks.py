@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.plans import power
-from linkrank.plans.blocks import next_ranks, pack_links, pack_state
+from linkrank.plans.analysis import alpha_sweep
+from linkrank.plans.blocks import arriving_sums, next_ranks, pack_links, pack_state
 
 
 def random_links(spark):
@@ -43,3 +44,24 @@ def test_an_update_shuffles_only_sums(spark):
     assert len(exchanges) == 1 and "BroadcastExchange" not in plan
     start.forget()
     layout.release()
+
+
+def test_several_alphas_share_each_pass_over_the_links(spark, monkeypatch):
+    links, passes = random_links(spark).persist(), []
+
+    def counted(*args):
+        passes.append(args)
+        return arriving_sums(*args)
+
+    monkeypatch.setattr("linkrank.plans.blocks.arriving_sums", counted)
+    _, runs = alpha_sweep(links, (0.1, 0.15, 0.5), eps=1e-4)
+    assert len(passes) == runs[0.1].num_iterations
+    for alpha, run in runs.items():
+        alone = power.pagerank(links, alpha, eps=1e-4)
+        assert {r.id: r.rank for r in run.ranks.collect()} == pytest.approx({r.id: r.rank for r in alone.ranks.collect()}, rel=1e-12)
+        assert [r.error for r in run.trace.orderBy("iteration").collect()] == pytest.approx([r.error for r in alone.trace.orderBy("iteration").collect()], rel=1e-9)
+
+
+def test_several_alphas_on_a_graph_without_links(spark):
+    rows, runs = alpha_sweep(spark.createDataFrame([], "src long, dst long"), (0.1, 0.5))
+    assert rows.count() == 0 and runs[0.5].trace.count() == 1
