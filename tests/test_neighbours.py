@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+import numpy as np
 import pytest
 
 from linkrank.plans.jobs import export_adjacency
@@ -31,6 +32,24 @@ def test_related_pages_share_their_linking_pages(spark):
     assert got == [(10, 1, 11, 2, pytest.approx(2 / 3)), (10, 2, 12, 1, pytest.approx(1 / 4))]
 
 
+@pytest.mark.parametrize("most", [1, 12])
+def test_related_pages_of_sources_that_link_nearly_everywhere(spark, monkeypatch, most):
+    monkeypatch.setattr("linkrank.plans.neighbours.HEAVY_PAIRS", 60)
+    monkeypatch.setattr("linkrank.plans.neighbours.MOST_HEAVY", most)
+    rng = np.random.default_rng(3)
+    # Pages 0 to 2 link to most pages, the others to few.
+    links = {(s, int(t)) for s in range(3) for t in rng.choice(40, 30, replace=False) if s != t}
+    links |= {(int(s), int(t)) for s, t in rng.integers(3, 40, (40, 2)) if s != t}
+    into = {t: {s for s, other in links if other == t} for _, t in links}
+    want = []
+    for w in set(range(0, 40, 4)) & into.keys():
+        similar = sorted((-len(into[w] & into[v]) / len(into[w] | into[v]), v) for v in into if v != w and into[w] & into[v])
+        want += [(w, i + 1, v, len(into[w] & into[v]), pytest.approx(-s)) for i, (s, v) in enumerate(similar[:4])]
+    watch = spark.createDataFrame([(w,) for w in range(0, 40, 4)], "id long")
+    got = related_pages(spark.createDataFrame(sorted(links), EDGES), watch, k=4)
+    assert [tuple(r) for r in got.orderBy("id", "position").collect()] == sorted(want, key=lambda r: r[:2])
+
+
 def test_exported_file_reads_back_as_the_same_links(spark, tmp_path):
     edges = [(500, 7), (500, 7), (7, 7), (-3, 500), (500, 10**12)]
     out = str(tmp_path / "adjacency")
