@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import node_degrees
-from linkrank.operators.ranks import best_scores, normalize_scores, number_rows, sort_ranks, top_k
+from linkrank.operators.ranks import best_scores, normalize_scores, sort_ranks, top_k
 from linkrank.plans import power, walks
 from linkrank.plans.iteration import RankRun
-from linkrank.session import side_by_side
+from linkrank.session import checkpoint_dir, side_by_side
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -47,6 +47,17 @@ def compare_convergence(traces: dict[str, DataFrame]) -> DataFrame:
     return labelled.groupBy("iteration").pivot("_run", names).agg(F.first("error")).orderBy("iteration")
 
 
+def positions_of(ranks: DataFrame, ids: DataFrame) -> DataFrame:
+    """The places of a few ``ids`` in the ranking ``ranks(id, rank)``: ``(id, position)``.
+
+    Counts the rows before each of them instead of sorting all: by rank descending, then id.
+    """
+    few = F.broadcast(ranks.join(F.broadcast(ids.select("id")), "id", "left_semi").select(F.col("id").alias("_id"), F.col("rank").alias("_rank")))
+    rank, at = F.col("rank"), F.col("_rank")
+    before = (rank > at) | (at.isNull() & rank.isNotNull()) | (rank.eqNullSafe(at) & (F.col("id") <= F.col("_id")))
+    return ranks.join(few, before).groupBy(F.col("_id").alias("id")).agg(F.count(F.lit(1)).alias("position"))
+
+
 def shift_table(baseline: DataFrame, others: dict, k: int = 10, label: str = "run") -> DataFrame:
     """Where the baseline's ``k`` best ids land in other rankings.
 
@@ -54,11 +65,12 @@ def shift_table(baseline: DataFrame, others: dict, k: int = 10, label: str = "ru
     then id. Returns ``(id, baseline_position, <label>, position, shift)``, position NULL when the
     id is not ranked there and ``shift = position - baseline_position``.
     """
-    base = top_k(baseline.select("id", "rank"), k).select("id", F.col("position").alias("baseline_position"))
+    checkpoint_dir(baseline.sparkSession)
+    base = top_k(baseline.select("id", "rank"), k).select("id", F.col("position").alias("baseline_position")).checkpoint(eager=True)
     ids = base.select("id")
     out = []
     for name, ranks in others.items():
-        pos = sort_ranks(ranks.select("id", "rank")).join(ids, "id", "left_semi").select("id", "position")
+        pos = positions_of(ranks.select("id", "rank"), ids)
         out.append(base.join(pos, "id", "left").select(
             "id", "baseline_position", F.lit(name).alias(label), "position",
             (F.col("position") - F.col("baseline_position")).alias("shift")))

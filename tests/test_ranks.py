@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import ranks as ops
+from linkrank.plans.analysis import positions_of
 
 
 def test_positions_exact_when_one_group_holds_most_rows(spark):
@@ -47,3 +48,10 @@ def test_pair_errors_read_missing_scores_as_zero(spark):
     delta = {r["id"]: r["delta"] for r in ops.rank_delta(best.where("run = 'x'"), best.where("run = 'y'")).collect()}
     assert delta == pytest.approx({1: 0.1, 2: 0.25, 3: 0.3})
     assert ops.max_error(best.where("run = 'x'"), best.where("run = 'y'")).first()["error"] == pytest.approx(0.3)
+
+
+def test_positions_of_a_few_ids_need_no_sort(spark):
+    ranks = spark.createDataFrame([(5, 0.5), (2, 0.5), (9, 0.1), (7, None), (1, None), (4, 0.9)], "id long, rank double")
+    found = positions_of(ranks, spark.createDataFrame([(5,), (7,), (4,), (33,)], "id long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(4, 1), (5, 3), (7, 6)]
+    assert "Sort" not in found._jdf.queryExecution().optimizedPlan().toString()
