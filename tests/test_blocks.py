@@ -65,3 +65,15 @@ def test_several_alphas_share_each_pass_over_the_links(spark, monkeypatch):
 def test_several_alphas_on_a_graph_without_links(spark):
     rows, runs = alpha_sweep(spark.createDataFrame([], "src long, dst long"), (0.1, 0.5))
     assert rows.count() == 0 and runs[0.5].trace.count() == 1
+
+
+def test_power_methods_share_packed_links(spark, monkeypatch):
+    links = random_links(spark).persist()
+    alone = {method: method(links.withColumn("graph", F.lit("one")), group="graph") for method in (power.pagerank_folded_sources,)}
+    layout = pack_links(links, 3)
+    monkeypatch.setattr("linkrank.plans.power.pack_links", None)
+    for method, rows in alone.items():
+        run = method(links, layout=layout)
+        assert {r.id: r.rank for r in run.ranks.collect()} == pytest.approx({r.id: r.rank for r in rows.ranks.collect()}, rel=1e-12)
+        assert [r.error for r in run.trace.orderBy("iteration").collect()] == pytest.approx([r.error for r in rows.trace.orderBy("iteration").collect()], rel=1e-6)
+    layout.release()
