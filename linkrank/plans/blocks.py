@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,7 +141,8 @@ def packed_links(names: list[int]):
 
 
 LINKS = pa.schema([("block", pa.int64()), ("target_block", pa.int64()), *((c, pa.binary()) for c in ("at", "starts", "targets", "counts", "sources", "degrees"))])
-PLACES = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("marks", "out_degree", "in_degree", "places"))])
+PLACES = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("marks", "out_degree", "in_degree", "places", "senders", "lengths"))])
+PLACES_DDL = "block long, marks binary, out_degree binary, in_degree binary, places binary, senders binary, lengths binary"
 
 
 def placed_targets(arriving: pa.Table) -> pa.Table:
@@ -154,7 +155,9 @@ def placed_targets(arriving: pa.Table) -> pa.Table:
     into = np.bincount(places, joined(arriving["counts"], np.int64), len(marks)).astype(np.int64)
     out = np.zeros(len(marks), np.int64)
     out[:len(sources)] = joined(arriving["degrees"], np.int64)
-    row = {"block": arriving["block"][0].as_py(), "marks": marks.tobytes(), "out_degree": out.tobytes(), "in_degree": into.tobytes(), "places": places.astype(np.int32).tobytes()}
+    lengths = np.array([len(t.as_buffer()) // 8 for t in arriving["targets"]], np.int64)
+    row = {"block": arriving["block"][0].as_py(), "marks": marks.tobytes(), "out_degree": out.tobytes(), "in_degree": into.tobytes(), "places": places.astype(np.int32).tobytes(),
+           "senders": arriving["source_block"].to_numpy().tobytes(), "lengths": lengths.tobytes()}
     return pa.Table.from_pylist([row], PLACES)
 
 
@@ -178,7 +181,7 @@ class LinkBlocks:
 
     names: list[int]
     links: Blocks       # (block, target_block, at, starts, ...): what each block sends where
-    places: Blocks      # (block, marks, out_degree, in_degree, places): the pages of each block
+    places: Blocks      # (block, marks, out_degree, in_degree, places, ...): the pages of each block
     nodes: DataFrame    # (id, out_degree, in_degree)
 
     group = None
@@ -205,10 +208,76 @@ def pack_links(edges: DataFrame, blocks: int | None = None, most_links: int = MO
     stored = Blocks(packed, blocks)
     arriving = stored.rows.select(F.col("target_block").alias("block"), F.col("block").alias("source_block"), "targets", "counts", "sources", "degrees")
     places = Blocks(arriving.repartition(blocks, "block").groupBy("block").applyInArrow(
-        placed_targets, "block long, marks binary, out_degree binary, in_degree binary, places binary"), blocks)
+        placed_targets, PLACES_DDL), blocks)
     return LinkBlocks(names, stored, places, unpacked(places.rows, {"out_degree": "long", "in_degree": "long"}))
 
 
+def told_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The labels of a block's pages for the block itself, and those of the linked ones for each block that links to them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            block, label = batch["block"][i].as_py(), np.frombuffer(batch["label"][i].as_buffer(), np.int64)
+            places, senders, lengths = (np.frombuffer(batch[c][i].as_buffer(), k) for c, k in (("places", np.int32), ("senders", np.int64), ("lengths", np.int64)))
+            yield pa.RecordBatch.from_pylist([{"block": block, "target_block": None, "label": label.tobytes()}], TOLD)
+            for sender, of in zip(senders.tolist(), np.split(places, np.cumsum(lengths)[:-1])):
+                yield pa.RecordBatch.from_pylist([{"block": sender, "target_block": block, "label": label[of].tobytes()}], TOLD)
+
+
+TOLD = pa.schema([("block", pa.int64()), ("target_block", pa.int64()), ("label", pa.binary())])
+KEPT = pa.schema([*LINKS, ("kept", pa.binary())])
+
+
+def kept_links(keep: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """A function that drops links of one block by the labels of their ends, and marks the targets that are still linked."""
+    def drop(links: pa.Table, told: pa.Table) -> pa.Table:
+        labels = {to.as_py(): np.frombuffer(label.as_buffer(), np.int64) for to, label in zip(told["target_block"], told["label"])}
+        out, degrees = [], np.zeros(len(labels[None]), np.int64)
+        for row in range(links.num_rows):
+            at, starts, targets, counts = (np.frombuffer(links[c][row].as_buffer(), k) for c, k in (
+                ("at", np.int32), ("starts", np.int32), ("targets", np.uint64), ("counts", np.int64)))
+            to = links["target_block"][row].as_py()
+            if len(at):
+                stays = keep(labels[None][at], np.repeat(labels[to], counts))
+                at, counts = at[stays], np.add.reduceat(stays, starts, dtype=np.int64)
+            kept = counts > 0
+            targets, counts = targets[kept], counts[kept]
+            degrees += np.bincount(at, minlength=len(degrees))
+            out.append({"block": links["block"][row].as_py(), "target_block": to, "at": at.tobytes(), "starts": (np.cumsum(counts) - counts).astype(np.int32).tobytes(),
+                        "targets": targets.tobytes(), "counts": counts.tobytes(), "sources": links["sources"][row].as_py(), "kept": kept.tobytes()})
+        for row in out:
+            row["degrees"] = degrees.tobytes() if row["block"] == row["target_block"] else None
+        return pa.Table.from_pylist(out, KEPT)
+
+    return drop
+
+
+def kept_places(pages: pa.Table, arriving: pa.Table) -> pa.Table:
+    """The pages of one block, with the degrees and incoming sums that are left."""
+    arriving = arriving.sort_by("source_block")
+    kept, degrees = joined(arriving["kept"], bool), joined(arriving["degrees"], np.int64)
+    places, size = only(pages["places"], np.int32)[kept], len(only(pages["marks"], np.uint64))
+    row = {"block": pages["block"][0].as_py(), "marks": pages["marks"][0].as_py(), "out_degree": np.r_[degrees, np.zeros(size - len(degrees), np.int64)].tobytes(),
+           "in_degree": np.bincount(places, joined(arriving["counts"], np.int64), size).astype(np.int64).tobytes(), "places": places.tobytes(),
+           "senders": arriving["source_block"].to_numpy().tobytes(), "lengths": np.array([len(c.as_buffer()) // 8 for c in arriving["counts"]], np.int64).tobytes()}
+    return pa.Table.from_pylist([row], PLACES)
+
+
+def restricted(layout: LinkBlocks, labels: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> LinkBlocks:
+    """The links for which ``keep(<labels of their sources>, <labels of their targets>)`` holds; all pages stay.
+
+    ``labels(block, label)`` holds a whole number for each page, in the order of ``layout.places``. Links are dropped where
+    they are stored: only a label for each linked page and block is shuffled, and whether that page is still linked.
+    """
+    count = len(layout.names)
+    told = layout.places.rows.select("block", "places", "senders", "lengths").join(labels.hint("merge"), "block").select(
+        "block", "label", "places", "senders", "lengths").mapInArrow(told_labels, "block long, target_block long, label binary")
+    links = Blocks(layout.links.rows.groupBy("block").cogroup(told.repartition(count, "block").groupBy("block")).applyInArrow(
+        kept_links(keep), "block long, target_block long, at binary, starts binary, targets binary, counts binary, sources binary, degrees binary, kept binary"), count)
+    arriving = links.rows.select(F.col("target_block").alias("block"), F.col("block").alias("source_block"), "kept", "counts", "degrees")
+    places = Blocks(layout.places.rows.groupBy("block").cogroup(arriving.repartition(count, "block").groupBy("block")).applyInArrow(kept_places, PLACES_DDL), count)
+    return LinkBlocks(layout.names, links, places, unpacked(places.rows, {"out_degree": "long", "in_degree": "long"}))
+
+
 STATE = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("marks", "rank", "base", "w"))])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.plans import power
 from linkrank.plans.analysis import alpha_sweep
-from linkrank.plans.blocks import arriving_sums, next_ranks, pack_links, pack_state
+from linkrank.plans.blocks import arriving_sums, next_ranks, pack_links, pack_state, restricted
 
 
 def random_links(spark):
@@ -67,9 +67,24 @@ def test_several_alphas_on_a_graph_without_links(spark):
     assert rows.count() == 0 and runs[0.5].trace.count() == 1
 
 
+def test_links_are_dropped_where_they_are_stored(spark):
+    links = random_links(spark).persist()
+    layout = pack_links(links, 4)
+    inner = restricted(layout, layout.places.rows.select("block", F.col("out_degree").alias("label")), lambda source, target: target > 0)
+    linking = links.join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst")
+    plain = pack_links(linking, 4)
+    want = {r.id: (r.out_degree, r.in_degree) for r in plain.nodes.collect()}
+    assert {r.id: (r.out_degree, r.in_degree) for r in inner.nodes.collect() if r.out_degree or r.in_degree} == want
+    state = layout.nodes.select("id", (1.0 + F.col("id") % 7).alias("rank"), F.lit(0.0).alias("base"), F.lit(0.5).alias("w"))
+    flows = [{r.id: r.rank for r in power.iterate(x, state, 0.0, 1).ranks.collect() if r.rank} for x in (inner, plain)]
+    assert flows[0] == pytest.approx(flows[1], rel=1e-12)
+    for x in (layout, inner, plain):
+        x.release()
+
+
 def test_power_methods_share_packed_links(spark, monkeypatch):
     links = random_links(spark).persist()
-    alone = {method: method(links.withColumn("graph", F.lit("one")), group="graph") for method in (power.pagerank_folded_sources,)}
+    alone = {method: method(links.withColumn("graph", F.lit("one")), group="graph") for method in (power.pagerank_deferred_sinks, power.pagerank_folded_sources)}
     layout = pack_links(links, 3)
     monkeypatch.setattr("linkrank.plans.power.pack_links", None)
     for method, rows in alone.items():
